@@ -19,4 +19,5 @@ def field(fields: Column, i: int) -> Column:
 def all_digits(text: Column, max_len: int | None = None) -> Column:
     """True when ``text`` is one or more ASCII digits (at most ``max_len``)."""
     bound = "+" if max_len is None else "{1,%d}" % max_len
-    return text.rlike("^[0-9]" + bound + "$")
+    # \z, not $: in Java regex $ also matches before a trailing line break.
+    return text.rlike("^[0-9]" + bound + "\\z")

@@ -44,7 +44,8 @@ def _strict_regex(pattern: str) -> str:
         else:
             out.append(re.escape(pattern[i]))
             i += 1
-    return "^" + "".join(out) + "$"
+    # \z, not $: in Java regex $ also matches before a trailing line break.
+    return "^" + "".join(out) + "\\z"
 
 
 def parse_local(text: Column, pattern: str, utc_offset: str = "+08:00") -> Column:
