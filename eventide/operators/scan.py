@@ -148,9 +148,11 @@ def running_by_key(
             prior_cols.append(F.lag(tot).over(w_b).alias(pri))
         elif s.kind == "first":
             prior_cols.append(F.first(tot).over(w_b_all).alias(pri))
-    prior = summary.select(*slice_keys, *prior_cols)
+    prior = summary.select(*[F.col(c).alias(f"_p{c}") for c in slice_keys], *prior_cols)
 
-    joined = local.join(prior, on=slice_keys, how="inner")
+    # Null-safe: a null key is a key like any other and must keep its rows.
+    cond = [local[c].eqNullSafe(prior[f"_p{c}"]) for c in slice_keys]
+    joined = local.join(prior, cond, how="inner")
     out_cols = []
     for s in specs:
         loc, pri = F.col(f"_loc_{s.name}"), F.col(f"_pri_{s.name}")

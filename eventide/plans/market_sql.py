@@ -183,3 +183,5 @@ SELECT symbol, CAST(ts + INTERVAL 8 HOUR AS DATE) AS trade_day, media_status, su
        sum(price * volume) / nullif(sum(volume::BIGINT), 0) AS vwap, count(*) AS tick_count
 FROM e GROUP BY ALL
 """
+
+STREAM_INGESTED_TICKS_SQL = VALID_TICKS + "SELECT seq, symbol, price, ts, volume FROM valid"
