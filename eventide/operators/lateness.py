@@ -158,8 +158,8 @@ def early_firing_sum(
         "value_sum", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     if dense:
-        nxt = F.lead("_k").over(w)
-        snaps = snaps.withColumn("_k", F.explode(F.sequence("_k", F.coalesce(nxt - 1, F.col("_k")))))
+        snaps = snaps.withColumn("_next", F.lead("_k").over(w))
+        snaps = snaps.withColumn("_k", F.explode(F.sequence("_k", F.coalesce(F.col("_next") - 1, F.col("_k")))))
     return snaps.select(
         key,
         "window_start",
