@@ -25,11 +25,13 @@ def running_max_price(ticks: DataFrame, key: str = "symbol") -> DataFrame:
         ticks,
         [key],
         ["seq"],
-        [running_max("max_price", F.col("price")), first_of_key("_first", F.struct("ts", "volume"))],
-    )
-    return out.select(
-        "seq", key, "max_price", F.col("_first.ts").alias("first_ts"), F.col("_first.volume").alias("first_volume")
+        [
+            running_max("max_price", F.col("price")),
+            first_of_key("first_ts", F.col("ts")),
+            first_of_key("first_volume", F.col("volume")),
+        ],
     )
+    return out.select("seq", key, "max_price", "first_ts", "first_volume")
 
 
 def running_volume_sum(ticks: DataFrame, key: str = "symbol") -> DataFrame:
@@ -40,12 +42,11 @@ def running_volume_sum(ticks: DataFrame, key: str = "symbol") -> DataFrame:
         ["seq"],
         [
             running_sum("volume_sum", F.col("volume").cast("bigint")),
-            first_of_key("_first", F.struct("price", "ts")),
+            first_of_key("first_price", F.col("price")),
+            first_of_key("first_ts", F.col("ts")),
         ],
     )
-    return out.select(
-        "seq", key, "volume_sum", F.col("_first.price").alias("first_price"), F.col("_first.ts").alias("first_ts")
-    )
+    return out.select("seq", key, "volume_sum", "first_price", "first_ts")
 
 
 def running_max_by_price(ticks: DataFrame, key: str = "symbol") -> DataFrame:

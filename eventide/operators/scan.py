@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_scan_bucket"
+KEY = "_scan_key"
 _RN = "_scan_rn"
 
 # Rows of the order column's range that share one bucket. With a dense arrival
@@ -91,16 +92,21 @@ def running_by_key(
         bucket = span_bucket(order[0])
     buckets = bucket if isinstance(bucket, list) else [bucket]
     bcols = [f"{BUCKET}{i}" for i in range(len(buckets))]
-    slice_keys = keys + bcols
+    # Keys travel as one struct: never null itself, and struct equality treats
+    # null fields as equal, so a null key keeps its rows while the join below
+    # stays a plain equi-join on the window's partitioning (no re-shuffle).
+    key_cols = [KEY] if keys else []
+    slice_keys = key_cols + bcols
 
-    base = df
+    base = df.withColumn(KEY, F.struct(*[F.col(k) for k in keys])) if keys else df
     for name, expr in zip(bcols, buckets):
         base = base.withColumn(name, expr)
 
     w_order = Window.partitionBy(*slice_keys).orderBy(*order)
     w_incl = w_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_excl = w_order.rowsBetween(Window.unboundedPreceding, -1)
-    order_struct = F.struct(*[F.col(c) for c in order])
+    # A scalar order column keeps min_by/max_by in a hash aggregate.
+    order_key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
 
     local_cols: list[Column] = []
     summary_aggs: list[Column] = []
@@ -120,9 +126,9 @@ def running_by_key(
             summary_aggs.append(fn(s.expr).alias(tot))
         elif s.kind == "lag":
             local_cols.append(F.lag(s.expr).over(w_order).alias(loc))
-            summary_aggs.append(F.max_by(s.expr, order_struct).alias(tot))
+            summary_aggs.append(F.max_by(s.expr, order_key).alias(tot))
         elif s.kind == "first":
-            summary_aggs.append(F.min_by(s.expr, order_struct).alias(tot))
+            summary_aggs.append(F.min_by(s.expr, order_key).alias(tot))
         else:
             raise ValueError(f"unknown running kind {s.kind!r}")
     if needs_rn:
@@ -130,9 +136,11 @@ def running_by_key(
 
     local = base.select("*", *local_cols)
 
-    # One row per non-empty (key, bucket) slice; scanned per key in bucket order.
-    summary = base.groupBy(*slice_keys).agg(*summary_aggs)
-    w_b = Window.partitionBy(*keys).orderBy(*bcols)
+    # One row per non-empty (key, bucket) slice, aggregated from the already
+    # partitioned slices (no second scan, no extra shuffle of the rows), then
+    # scanned per key in bucket order.
+    summary = local.groupBy(*slice_keys).agg(*summary_aggs)
+    w_b = Window.partitionBy(*key_cols).orderBy(*bcols)
     w_b_before = w_b.rowsBetween(Window.unboundedPreceding, -1)
     w_b_all = w_b.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prior_cols = []
@@ -148,11 +156,9 @@ def running_by_key(
             prior_cols.append(F.lag(tot).over(w_b).alias(pri))
         elif s.kind == "first":
             prior_cols.append(F.first(tot).over(w_b_all).alias(pri))
-    prior = summary.select(*[F.col(c).alias(f"_p{c}") for c in slice_keys], *prior_cols)
+    prior = summary.select(*slice_keys, *prior_cols)
 
-    # Null-safe: a null key is a key like any other and must keep its rows.
-    cond = [local[c].eqNullSafe(prior[f"_p{c}"]) for c in slice_keys]
-    joined = local.join(prior, cond, how="inner")
+    joined = local.join(prior, on=slice_keys, how="inner")
     out_cols = []
     for s in specs:
         loc, pri = F.col(f"_loc_{s.name}"), F.col(f"_pri_{s.name}")
