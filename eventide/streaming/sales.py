@@ -68,6 +68,8 @@ def daily_category_totals_stream(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         upsert_version(batch.sparkSession, batch, table_dir, ["day_start", "category"], batch_id)
 
     return run(totals.writeStream.outputMode("update").foreachBatch(merge), checkpoint_dir, trigger)
@@ -100,6 +102,9 @@ def sales_board_stream(
     delay_us = duration_micros(delay.replace(" seconds", "s").replace(" second", "s"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # Batches that only advance the watermark change no interval sums.
+        if batch.isEmpty():
+            return
         s = batch.sparkSession
         upsert_version(s, batch.drop("last_ts"), f"{table_dir}/intervals", ["day_start", "category", "k"], batch_id)
         current = latest_version(s, f"{table_dir}/intervals")
