@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
@@ -148,8 +148,6 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     repeated rows do. A row without doc_id is counted, but has no component and
     is kept. Other columns are ignored; an empty table gives an empty result.
     """
-    if not SHALLOW <= DEEP or not 50 <= percent <= 100:
-        raise ValueError("percent lies between 50 and 100")
     columns = "row long, doc_id long, n_shingles long, set_key binary, shallow array<long>, deep array<long>"
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     found = stored(rows.mapInArrow(_fingerprints, columns), "near_duplicates/found")
@@ -192,3 +190,20 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     result = found.select("doc_id", "n_shingles", "set_key").join(component, "set_key", "left")
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return result.select("doc_id", "n_shingles", component_id.alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """``documents`` with one document of each group: that of the smallest doc_id.
+
+    Rows that share a doc_id are versions of one document, of which the first by
+    text stays if any of them is kept. Rows without doc_id all stay.
+    """
+    groups = stored(near_duplicate_groups(documents, percent), "near_duplicates/groups")
+    ids = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    left = documents.join(ids.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    repeated = ids.where("kept AND n > 1").select("doc_id")
+    if not repeated.isEmpty():
+        first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+        versions = left.join(repeated, "doc_id", "left_semi").withColumn("__version", first).where("__version = 1").drop("__version")
+        left = left.join(repeated, "doc_id", "left_anti").unionByName(versions)
+    return left.select(*documents.columns)
