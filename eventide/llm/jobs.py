@@ -53,7 +53,7 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack(_table(spark, data_dir, "documents")).drop("ids")
+    return pack(_table(spark, data_dir, "documents"), with_ids=False)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.cutting_stock import patterns
 from eventide.llm.storage import stored
-from eventide.llm.tokens import WordTokenizer
+from eventide.llm.tokens import word_tokenizer
 
 LENGTH = 4096
 END_ID = 2
@@ -35,7 +35,7 @@ _PIECES = "part int, row long, doc_id long, start long, length long, doc_tokens
 
 def _pieces(tokenizer: str | None):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+        words = word_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
         end = np.array([END_ID], dtype="<u4").tobytes()
         part, row, ranks = TaskContext.get().partitionId(), 0, [0] * (LENGTH // WIDTH + 1)
         names = [x.split()[0] for x in _PIECES.split(", ")]
@@ -65,12 +65,13 @@ def _running_start(counts: DataFrame, by: str | None, order: str, amount: str) -
     return counts.withColumn("before", F.sum(amount).over(window) - F.col(amount))
 
 
-def pack(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def pack(documents: DataFrame, tokenizer: str | None = None, with_ids: bool = True) -> DataFrame:
     """Packs every token of ``documents`` (doc_id, text) into sequences of LENGTH.
 
     A document is its text's ids and then END_ID. Returns per piece: doc_id, start
     (of its document's ids before it), length, ids_crc32, doc_tokens, sequence_id,
-    offset (in the sequence, without gaps), ids (little-endian unsigned 32-bit).
+    offset (in the sequence, without gaps) and, unless ``with_ids`` is false,
+    ids (little-endian unsigned 32-bit).
     Null and empty texts are one END_ID; repeated rows are packed each; an empty
     table gives no pieces. ``tokenizer`` is a file's path on every machine,
     TOKENIZER in the folder TOKENIZER_DIR by default.
@@ -122,14 +123,15 @@ def pack(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
         F.struct(F.lit(0).cast("long").alias("skip"), room.alias("take"), sequence.alias("sequence_id"), offset.alias("offset")),
         F.struct(room.alias("skip"), (F.col("length") - room).alias("take"), (sequence + 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset")),
     )
-    rest = rest.select("row", F.inline(F.filter(parts, lambda p: p["take"] > 0)))
-    places = whole.select("row", F.lit(0).cast("long").alias("skip"), F.col("length").alias("take"), "sequence_id", "offset").unionByName(rest)
-
-    joined = pieces.drop("part", "size", "rank").join(places, "row")
-    cut = F.col("take") < F.col("length")
-    own = F.when(cut, F.substring("ids", (4 * F.col("skip") + 1).cast("int"), (4 * F.col("take")).cast("int"))).otherwise(F.col("ids"))
-    return joined.select(
-        "doc_id", (F.col("start") + F.col("skip")).alias("start"), F.col("take").alias("length"),
-        F.when(cut, F.crc32(own)).otherwise(F.col("ids_crc32")).alias("ids_crc32"),
-        "doc_tokens", "sequence_id", "offset", own.alias("ids"),
-    )
+    rest = rest.select("row", "length", F.inline(F.filter(parts, lambda p: p["take"] > 0)))
+    skip = F.when(F.col("take") < F.col("length"), F.col("skip"))  # null: the piece isn't cut
+    rest = rest.select("row", skip.alias("skip"), "take", "sequence_id", "offset")
+    places = whole.select("row", F.lit(None).cast("long").alias("skip"), F.col("length").alias("take"), "sequence_id", "offset").unionByName(rest)
+
+    pieces = pieces.drop("part", "size", "rank")
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids]
+    uncut = places.where("skip IS NULL").drop("skip", "take").join(pieces if with_ids else pieces.drop("ids"), "row")
+    cut = places.where("skip IS NOT NULL").join(pieces, "row")
+    cut = cut.withColumn("ids", F.substring("ids", (4 * F.col("skip") + 1).cast("int"), (4 * F.col("take")).cast("int")))
+    cut = cut.withColumns({"start": F.col("start") + F.col("skip"), "length": F.col("take"), "ids_crc32": F.crc32("ids")})
+    return uncut.select(*columns).unionByName(cut.select(*columns))
