@@ -75,7 +75,7 @@ def _with_next_text(documents: DataFrame, rows_each: int = 500, most_ranges: int
     groups = F.array(*(F.array(*map(F.lit, cuts[i : i + step])) for i in range(0, len(cuts), step)))
     outer = F.size(F.filter(F.array(*map(F.lit, cuts[::step])), lambda c: c <= F.col("doc_id")))
     inner = F.size(F.filter(F.get(groups, F.greatest(outer - 1, F.lit(0))), lambda c: c <= F.col("doc_id")))
-    placed = rows.withColumn("range", F.coalesce((outer - 1) * step + inner - 1, F.lit(len(cuts) - 1)))
+    placed = rows.withColumn("range", F.when(F.col("doc_id").isNull(), len(cuts) - 1).otherwise((outer - 1) * step + inner - 1))
     heads = placed.where(F.col("doc_id").isin(cuts)) if first is not None else placed
     heads = heads.groupBy("doc_id", "range").agg(F.min("text").alias("text"))
     if first is None:

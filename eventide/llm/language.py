@@ -85,13 +85,22 @@ def language_of(languages: dict[str, bytes]) -> Column:
     return F.arrow_udf(classify, "lang string, score double, letters long").asNondeterministic()
 
 
+def _accepted(found: Column) -> Column:
+    return (found["lang"] != UNKNOWN) & ((found["score"] >= LEAST_MARGIN) | (found["letters"] < MARGIN_LETTERS))
+
+
 def identified(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """``documents`` with lang_pred, score and accepted (the margin isn't narrow)
-    for every row, learned from ``labelled``. Only the text decides."""
-    found = documents.select("*", language_of(learn_languages(labelled))("text").alias("__found"))
-    return found.select(
-        *(documents[c] for c in documents.columns),
-        F.col("__found.lang").alias("lang_pred"),
-        F.col("__found.score").alias("score"),
-        ((F.col("__found.lang") != UNKNOWN) & ((F.col("__found.score") >= LEAST_MARGIN) | (F.col("__found.letters") < MARGIN_LETTERS))).alias("accepted"),
-    )
+    for every row, learned from ``labelled``. Only the text decides. Columns that
+    already have these names are replaced."""
+    found = documents.drop("lang_pred", "score", "accepted").withColumn("__found", language_of(learn_languages(labelled))("text"))
+    own = F.col("__found")
+    return found.select("*", own["lang"].alias("lang_pred"), own["score"].alias("score"), _accepted(own).alias("accepted")).drop("__found")
+
+
+def with_known_language(documents: DataFrame) -> DataFrame:
+    """The documents (text, lang, any others) that clearly fit one of the languages
+    that their own lang column teaches; a missing lang is filled in."""
+    found = documents.withColumn("__found", language_of(learn_languages(documents.select("text", "lang")))("text"))
+    found = found.where(_accepted(F.col("__found"))).withColumn("lang", F.coalesce("lang", "__found.lang"))
+    return found.drop("__found")

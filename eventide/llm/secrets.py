@@ -63,7 +63,8 @@ def randomness(token: str) -> float:
     codes = np.array([alphabet.index(x) for x in token])
     counts = np.bincount(codes, minlength=size)
     chi = float(((counts - n / size) ** 2).sum() * size / n)
-    uniform = _tail((chi - (size - 1)) / math.sqrt(2 * (size - 1) * (1 - 1 / n)))
+    # Only unevenness counts against a token, so this test looks at one tail.
+    uniform = math.erfc((chi - (size - 1)) / math.sqrt(2 * (size - 1) * (1 - 1 / n)) / math.sqrt(2)) / 2
     high = codes >= size / 2
     ups = int(high.sum())
     mean = 1 + 2 * ups * (n - ups) / n
@@ -123,7 +124,7 @@ def _least_p_values(seen: list[Row], false_share: float) -> dict[int, float]:
     least = {}
     for length, own in counts.items():
         above = own[::-1].cumsum()[::-1]
-        random = 2 * above[STEPS // 2]  # as many as the upper half tells
+        random = 2 * (above[STEPS // 2] + 1)  # as many as the upper half tells, and one more where tokens are few
         within = (i for i in range(1, STEPS // 2) if above[i] - random * (1 - i / STEPS) <= false_share * above[i])
         least[length] = next(within, STEPS // 2) / STEPS
     return least
