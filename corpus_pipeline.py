@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.containment import without_leaks
-from eventide.llm.language import identified
+from eventide.llm.language import with_known_language
 from eventide.llm.near_duplicates import without_near_duplicates
 from eventide.llm.packing import pack
 from eventide.llm.private_data import private_spans, redacted
@@ -23,8 +23,7 @@ from eventide.plans.io import table_path
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without letters and those that fit no language better than
     another; a missing lang is filled in."""
-    found = identified(docs, docs.select("text", "lang")).where("accepted")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return with_known_language(docs)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
