@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 from eventide.operators.scan import previous, running_by_key, running_count, running_max
 from eventide.operators.windows import sliding_aggregate, with_window
 
-# Rule tables are dimension data; above this many rows they are joined by
-# shuffle instead of being broadcast.
-MAX_BROADCAST_RULES = 100_000
-
 
 def running_behavior_count(actions: DataFrame) -> DataFrame:
     """How many times the user has done this kind of action so far, in arrival order."""
@@ -29,23 +25,16 @@ def rule_ranges(rules: DataFrame) -> DataFrame:
     )
 
 
-def _bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint only after proving the table has at most ``max_rows`` rows."""
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
 def match_pattern(actions: DataFrame, rules: DataFrame, ts_seconds: str = "ts") -> DataFrame:
     """Rows whose previous action (same user, arrival order) and own action equal
     the rule active at the row's time.
 
     ``actions`` carries ``ts`` in epoch seconds. The previous action comes from
     the bucketed scan; the rule lookup is an equi-join on the two behaviours
-    plus the rule's validity range, with the rule table broadcast once its
-    size is checked.
+    plus the rule's validity range; Spark broadcasts the rules if they are small.
     """
     prev = running_by_key(actions, ["user_id"], ["seq"], [previous("prev_behavior", F.col("behavior"))])
-    ranges = _bounded_broadcast(rule_ranges(rules), MAX_BROADCAST_RULES)
+    ranges = rule_ranges(rules)
     cond = (
         (prev["prev_behavior"] == ranges["first_behavior"])
         & (prev["behavior"] == ranges["second_behavior"])

@@ -19,9 +19,9 @@ def key_class_bucket(key: Column, salt: list[Column], n: int = 4) -> Column:
 
 
 def route_by_key_class(df: DataFrame, key: str, salt: list[str], n: int = 4) -> DataFrame:
-    """Adds ``bucket`` and places each row in the partition of that number."""
-    routed = df.withColumn("bucket", key_class_bucket(F.col(key), [F.col(c) for c in salt], n))
-    return routed.repartitionById(n, F.col("bucket"))
+    """Adds ``bucket``, to write the rows partitioned by it: no shuffle, and as many
+    tasks as the input has partitions."""
+    return df.withColumn("bucket", key_class_bucket(F.col(key), [F.col(c) for c in salt], n))
 
 
 def rebalance(df: DataFrame, n: int = 4) -> DataFrame:

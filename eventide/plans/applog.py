@@ -23,37 +23,17 @@ def parse_event_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def event_log_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Alive and visit lines to their typed tables, both written in one pass as
-    one table partitioned by event type; returns the routed lines' common columns."""
+    """Alive and visit lines to a table each, with that layout's fields named;
+    returns the columns that both have."""
     root = output_dir(spark, "event_log_etl", out_dir)
-    p = parsed(spark, data_dir).where(F.col("event_type").isin("alive", "visit"))
-    names = sorted(set(logs.ALIVE_FIELDS) | set(logs.VISIT_FIELDS))
-    pos = {
-        "alive": {n: i + 2 for i, n in enumerate(logs.ALIVE_FIELDS)},
-        "visit": {n: i + 2 for i, n in enumerate(logs.VISIT_FIELDS)},
-    }
-    cols = []
-    for n in names:
-        expr = F.lit(None).cast("string")
-        for etype in ("visit", "alive"):
-            if n in pos[etype]:
-                expr = F.when(F.col("event_type") == etype, F.get("fields", pos[etype][n])).otherwise(expr)
-        cols.append(expr.alias(n))
-    typed = p.select("file_name", "line_no", "ts", *cols, "event_type")
-    write_table(typed, f"{root}/events", ["event_type"])
-    stored = spark.read.parquet(f"{root}/events")
-    return stored.select("file_name", "line_no", "event_type", "ts", "tag1", "tag2", "ip")
-
-
-def alive_table(spark: SparkSession, etl_root: str) -> DataFrame:
-    """The alive table written by :func:`event_log_etl`."""
-    t = spark.read.parquet(f"{etl_root}/events").where(F.col("event_type") == "alive")
-    return t.select("file_name", "line_no", "ts", *logs.ALIVE_FIELDS)
-
-
-def visit_table(spark: SparkSession, etl_root: str) -> DataFrame:
-    t = spark.read.parquet(f"{etl_root}/events").where(F.col("event_type") == "visit")
-    return t.select("file_name", "line_no", "ts", *logs.VISIT_FIELDS)
+    lines = parsed(spark, data_dir)
+    tables = []
+    for event_type, names in (("alive", logs.ALIVE_FIELDS), ("visit", logs.VISIT_FIELDS)):
+        fields = [F.get("fields", i).alias(name) for i, name in enumerate(names, 2)]
+        typed = lines.where(F.col("event_type") == event_type).select("file_name", "line_no", "ts", *fields)
+        stored = write_and_read(spark, typed, f"{root}/{event_type}")
+        tables.append(stored.select("file_name", "line_no", F.lit(event_type).alias("event_type"), "ts", "tag1", "tag2", "ip"))
+    return tables[0].unionByName(tables[1])
 
 
 def alive_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,23 +131,14 @@ def large_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_by_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Large ticks whole to a side output, one label per other tick to the main
-    output; both written in one pass, partitioned by route."""
+    """Large ticks whole to ``large``, seq and one label of each other tick to
+    ``main``; returns how every tick was routed."""
     root = output_dir(spark, "split_by_volume", out_dir)
     t = ticks(spark, data_dir)
     large = F.col("volume") > LARGE_TRADE_VOLUME
-    routed = t.select(
-        "seq",
-        "symbol",
-        "volume",
-        F.when(large, F.col("price")).alias("price"),
-        F.when(large, F.col("ts")).alias("ts"),
-        F.when(~large, F.lit("small trade")).alias("label"),
-        F.when(large, F.lit("large")).otherwise(F.lit("main")).alias("route"),
-    )
-    write_table(routed, f"{root}/outputs", ["route"])
-    stored = spark.read.parquet(f"{root}/outputs")
-    return stored.select("seq", "symbol", "volume", "route")
+    write_table(t.where(large).select("seq", "symbol", "price", "ts", "volume"), f"{root}/large")
+    write_table(t.where(~large).select("seq", F.lit("small trade").alias("label")), f"{root}/main")
+    return t.select("seq", "symbol", "volume", F.when(large, "large").otherwise("main").alias("route"))
 
 
 def late_tick_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A line is ``key epoch_ms value`` split on single spaces, untrimmed. It is
 valid when it has exactly three fields, ``epoch_ms`` is digits that fit a
-BIGINT and ``value`` digits that fit an INT; commas, doubled or leading spaces,
+BIGINT and a timestamp, and ``value`` digits that fit an INT; commas, doubled or leading spaces,
 a missing value, letters or a trailing carriage return make it invalid.
 """
 
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from eventide.functions.text import all_digits
 from eventide.sources._read import read_table
 
+# Timestamps count microseconds in 64 bits.
+MAX_EPOCH_MS = (2**63 - 1) // 1000
 KEYED_LINES_SCHEMA = "channel STRING, seq BIGINT, arrived_ms BIGINT, line STRING"
 
 
@@ -34,7 +36,7 @@ def parse_keyed_lines(raw: DataFrame, sep: str = " ") -> tuple[DataFrame, DataFr
         F.when(all_digits(ms_text), ms_text.try_cast("bigint")).alias("_ms"),
         F.when(all_digits(value_text), value_text.try_cast("int")).alias("_value"),
     )
-    ok = (F.col("_n") == 3) & F.col("_ms").isNotNull() & F.col("_value").isNotNull()
+    ok = (F.col("_n") == 3) & F.coalesce(F.col("_ms") <= MAX_EPOCH_MS, F.lit(False)) & F.col("_value").isNotNull()
     valid = checked.where(ok).select(
         "channel",
         "seq",
@@ -46,6 +48,7 @@ def parse_keyed_lines(raw: DataFrame, sep: str = " ") -> tuple[DataFrame, DataFr
     reason = (
         F.when(F.col("_n") != 3, F.lit("not three fields"))
         .when(F.col("_ms").isNull(), F.lit("bad epoch_ms"))
+        .when(F.col("_ms") > MAX_EPOCH_MS, F.lit("epoch_ms beyond timestamps"))
         .otherwise(F.lit("bad value"))
     )
     quarantine = checked.where(~ok).select(*raw.columns, reason.alias("reason"))

@@ -2,7 +2,8 @@
 
 Needs the Spark Kafka connector on the cluster's classpath. The consumer
 settings of the log job are configurable: bootstrap servers, consumer group,
-session timeout and poll size (the most records read per trigger).
+session timeout and poll size (the most records read per trigger, no limit by
+default).
 """
 
 from __future__ import annotations
@@ -18,19 +19,20 @@ def kafka_options(
     topic: str,
     group: str = "eventide-log",
     session_timeout_ms: int = 10_000,
-    poll_size: int = 30,
+    poll_size: int | None = None,
     starting_offsets: str = "earliest",
 ) -> dict[str, str]:
     """Source options for one topic; ``poll_size`` bounds records per trigger."""
-    return {
+    options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "kafka.group.id": group,
         "kafka.session.timeout.ms": str(session_timeout_ms),
-        "kafka.max.poll.records": str(poll_size),
-        "maxOffsetsPerTrigger": str(poll_size),
         "startingOffsets": starting_offsets,
     }
+    if poll_size is not None:
+        options |= {"kafka.max.poll.records": str(poll_size), "maxOffsetsPerTrigger": str(poll_size)}
+    return options
 
 
 def read_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:

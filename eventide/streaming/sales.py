@@ -37,7 +37,9 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
     """The newest ``v=<n>`` folder under ``root`` (below ``before`` if given)."""
     try:
         versions = spark.read.parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before is not None:
         versions = versions.where(F.col("v") < before)
@@ -79,6 +81,10 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return latest_version(spark, table_dir)
 
 
+def _latest_us(intervals: DataFrame) -> int:
+    return intervals.agg(F.max(F.unix_micros("last_ts"))).first()[0]
+
+
 def sales_board_stream(
     spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
     every: str = "5s", delay: str = "5 seconds", max_files: int | None = None, trigger: dict | None = None,
@@ -86,17 +92,18 @@ def sales_board_stream(
     """The live board over a stream of orders.
 
     Interval sums per (day, category, snapshot index) are kept in update mode
-    and merged into ``<table_dir>/intervals``; after each batch the board of
-    every day the batch touched is rebuilt from that day's intervals (bounded
-    by categories x snapshots per day) and stored in ``<table_dir>/board``,
-    holding the snapshots up to the watermark (latest order time minus delay).
+    and merged into ``<table_dir>/intervals``. After each batch the board is
+    rebuilt from the intervals (bounded by categories x snapshots per day) for the
+    days that the batch touched and those not yet published to their end, and
+    stored in ``<table_dir>/board``. It holds the snapshots up to the latest order
+    time of all batches minus ``delay``. Orders that come later than that still
+    count, and correct the snapshots that are out.
     """
     e = duration_micros(every)
     orders = counted_order_stream(read_stream(spark, source, SHOP_ORDERS_SCHEMA, max_files=max_files))
     k = F.floor((F.unix_micros("ts") - F.unix_micros("day_start")) / e) + 1
     intervals = (
-        orders.withWatermark("ts", delay)
-        .groupBy("day_start", "category", k.alias("k"))
+        orders.groupBy("day_start", "category", k.alias("k"))
         .agg(F.sum("amount").alias("amount"), F.max("ts").alias("last_ts"))
     )
     delay_us = duration_micros(delay.replace(" seconds", "s").replace(" second", "s"))
@@ -106,23 +113,22 @@ def sales_board_stream(
         if batch.isEmpty():
             return
         s = batch.sparkSession
-        upsert_version(s, batch.drop("last_ts"), f"{table_dir}/intervals", ["day_start", "category", "k"], batch_id)
+        batch = batch.persist()
+        before = latest_version(s, f"{table_dir}/intervals", before=batch_id)
+        out_before = _latest_us(before) - delay_us if before is not None else 0
+        upsert_version(s, batch, f"{table_dir}/intervals", ["day_start", "category", "k"], batch_id)
         current = latest_version(s, f"{table_dir}/intervals")
-        days = batch.select("day_start").distinct()
-        touched = current.join(F.broadcast(days), "day_start")
-        ts_rows = touched.select(
+        open_days = current.where(F.unix_micros("day_start") + DAY_US > out_before).select("day_start")
+        days = batch.select("day_start").union(open_days).distinct()
+        ts_rows = current.join(days, "day_start").select(
             "category", "amount",
             F.timestamp_micros(F.unix_micros("day_start") + (F.col("k") - 1) * F.lit(e)).alias("ts"),
         )
-        snaps = board.category_sales(ts_rows, every)
-        horizon = batch.agg(F.max("last_ts")).first()[0]
-        board_rows = board.dashboard(snaps, 3)
-        if horizon is not None:
-            board_rows = board_rows.where(
-                F.unix_micros("as_of") <= F.unix_micros(F.lit(horizon)) - F.lit(delay_us) + F.lit(e)
-            )
+        board_rows = board.dashboard(board.category_sales(ts_rows, every), 3)
+        board_rows = board_rows.where(F.unix_micros("as_of") <= _latest_us(current) - delay_us)
         old = latest_version(s, f"{table_dir}/board", before=batch_id)
         merged = board_rows if old is None else old.join(days, "day_start", "left_anti").unionByName(board_rows)
         merged.write.mode("overwrite").parquet(f"{table_dir}/board/v={batch_id}")
+        batch.unpersist()
 
     return run(intervals.writeStream.outputMode("update").foreachBatch(merge), checkpoint_dir, trigger)
