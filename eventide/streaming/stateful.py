@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.operators.behavior import MAX_BROADCAST_RULES, _bounded_broadcast, rule_ranges
+from eventide.operators.behavior import rule_ranges
 from eventide.sources.behaviors import BEHAVIORS_SCHEMA
 from eventide.streaming.common import read_stream, run
 
@@ -71,12 +71,12 @@ def _pair_with_previous(key: tuple, batches: Iterator[pd.DataFrame], state: Grou
 
 def pattern_stream(actions: DataFrame, rules: DataFrame) -> DataFrame:
     """Adjacent actions per user, across micro-batches, joined to the rule active
-    at the second action's time (a stream-static join against the small,
-    size-checked rule table)."""
+    at the second action's time (a stream-static join against the rule
+    table)."""
     pairs = actions.groupBy("user_id").applyInPandasWithState(
         _pair_with_previous, PAIR_OUT, "last string", "append", GroupStateTimeout.NoTimeout
     )
-    ranges = _bounded_broadcast(rule_ranges(rules), MAX_BROADCAST_RULES)
+    ranges = rule_ranges(rules)
     cond = (
         (pairs["prev_behavior"] == ranges["first_behavior"])
         & (pairs["behavior"] == ranges["second_behavior"])
