@@ -29,6 +29,8 @@ WIDTH = 16
 #: Patterns that leave more of a sequence empty than this aren't used.
 MOST_EMPTY = 0.01
 TOKENIZER = "word_bpe_49k.json"
+#: Most rows, of five numbers each, that are sent to every executor.
+BROADCAST_ROWS = 100_000
 
 _PIECES = "part int, row long, doc_id long, start long, length long, doc_tokens long, ids_crc32 long, size int, rank long, ids binary"
 
@@ -131,7 +133,9 @@ def pack(documents: DataFrame, tokenizer: str | None = None, with_ids: bool = Tr
     pieces = pieces.drop("part", "size", "rank")
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids]
     uncut = places.where("skip IS NULL").drop("skip", "take").join(pieces if with_ids else pieces.drop("ids"), "row")
-    cut = places.where("skip IS NOT NULL").join(pieces, "row")
+    cut = stored(rest.where("skip IS NOT NULL"), "packing")
+    # Few pieces are cut, as a rule; then the others' ids needn't be shuffled.
+    cut = pieces.join(F.broadcast(cut) if cut.count() <= BROADCAST_ROWS else cut, "row")
     cut = cut.withColumn("ids", F.substring("ids", (4 * F.col("skip") + 1).cast("int"), (4 * F.col("take")).cast("int")))
     cut = cut.withColumns({"start": F.col("start") + F.col("skip"), "length": F.col("take"), "ids_crc32": F.crc32("ids")})
     return uncut.select(*columns).unionByName(cut.select(*columns))
