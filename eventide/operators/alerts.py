@@ -16,11 +16,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_micros
 from eventide.operators.lateness import with_max_time
+from eventide.operators.scan import previous, running_by_key, running_sum
 from eventide.operators.windows import with_window
 
 # The state machines below run in Python workers; ship this module's code with
@@ -83,50 +84,73 @@ class GroupMachine:
 
 
 class _RisingAlert(GroupMachine):
-    """Row layout: symbol, seq, ts_us, price, clock_us."""
+    """Row layout: symbol, run, seq, ts_us, clock_us, rises (null: no earlier price)."""
 
     def __init__(self, interval_us: int):
         self.interval_us = interval_us
-        self.prev = None
         self.pending = None
 
     def step(self, row) -> list[tuple]:
-        _, _, ts_us, price, clock_us = row
+        _, _, _, ts_us, clock_us, rises = row
         out = []
-        if self.pending is not None and clock_us is not None and not pd.isna(clock_us) and clock_us > self.pending:
+        if self.pending is not None and clock_us > self.pending:
             out.append((self.key[0], self.pending))
             self.pending = None
-        if self.prev is None:
-            self.prev = price
+        if rises is None:
             return out
-        if price < self.prev:
+        if not rises:
             self.pending = None
         elif self.pending is None:
             self.pending = int(ts_us) + self.interval_us
-        self.prev = price
         return out
 
     def finish(self) -> list[tuple]:
         return [(self.key[0], self.pending)] if self.pending is not None else []
 
 
+def price_runs(clocked: DataFrame) -> DataFrame:
+    """Ticks with ``rises`` (price at or above the symbol's previous one) and ``run``,
+    the number of the symbol's earlier falls: a run ends with the tick that falls."""
+    moves = running_by_key(clocked, ["symbol"], ["seq"], [previous("_before", F.col("price"))])
+    moves = moves.select("symbol", "seq", "ts_us", "clock_us", (F.col("price") >= F.col("_before")).alias("rises"))
+    fall = F.when(~F.col("rises"), 1).otherwise(0).cast("long")
+    runs = running_by_key(moves, ["symbol"], ["seq"], [running_sum("run", fall, inclusive=False)])
+    return runs.select("symbol", F.coalesce("run", F.lit(0)).alias("run"), "seq", "ts_us", "clock_us", "rises")
+
+
 def rising_alert(ticks: DataFrame, interval: str = "3s") -> DataFrame:
+    """Alerts on ``ticks`` (see :func:`clocked_alerts`)."""
+    return clocked_alerts(with_clock(ticks), interval)
+
+
+def clocked_alerts(clocked: DataFrame, interval: str = "3s") -> DataFrame:
     """Alerts when a symbol's price has not fallen for ``interval`` of event time
     after a tick at or above its previous price armed a timer.
 
-    The clock is the greatest event time of all symbols so far; a timer at T
-    fires before the first tick that finds the clock beyond T, and pending
-    timers fire at the end of input. A symbol's first tick only records its
-    price; a fall cancels the pending timer; firing disarms it.
+    ``clocked`` comes from :func:`with_clock`; store it first if it is large.
+    A timer at T fires before the first tick that finds the clock beyond T, and
+    pending timers fire at the end of input. A symbol's first tick only records
+    its price; a fall cancels the pending timer; firing disarms it.
+
+    No timer outlives a fall, so the ticks between two falls are a group of their
+    own. Only groups in which the first timer fires reach the state machine.
     """
-    clocked = with_max_time(ticks, inclusive=False, name="clock_us").select(
-        "symbol", "seq", F.unix_micros("ts").alias("ts_us"), "price", "clock_us"
-    )
     us = duration_micros(interval)
-    alerts = scan_sorted_groups(clocked, ["symbol"], ["seq"], lambda: _RisingAlert(us), "symbol string, alert_us long")
+    run = Window.partitionBy("symbol", "run")
+    runs = price_runs(clocked).withColumn("_armed", F.min_by("ts_us", F.when(F.col("rises"), F.col("seq"))).over(run))
+    runs = runs.withColumn("_fires", (F.max("clock_us").over(run) > F.col("_armed") + us) | F.bool_and(F.coalesce("rises", F.lit(True))).over(run))
+    firing = runs.where(F.col("_armed").isNotNull() & F.col("_fires")).drop("_armed", "_fires")
+    alerts = scan_sorted_groups(firing, ["symbol", "run"], ["seq"], lambda: _RisingAlert(us), "symbol string, alert_us long")
     return alerts.select("symbol", F.timestamp_micros("alert_us").alias("alert_ts"))
 
 
+def with_clock(ticks: DataFrame) -> DataFrame:
+    """``symbol, seq, ts_us, price`` and ``clock_us``, the greatest event time of all
+    symbols before the tick."""
+    clocked = with_max_time(ticks.select("symbol", "seq", "ts", "price"), inclusive=False, name="clock_us")
+    return clocked.select("symbol", "seq", F.unix_micros("ts").alias("ts_us"), "price", "clock_us")
+
+
 class _DropPanes(GroupMachine):
     """Row layout: symbol, window_start_us, seq, ts_us, price."""
 
@@ -173,10 +197,19 @@ def drop_triggered_avg(
     price joins the pane and closes it; a tick more than ``soft`` below sets,
     if none is set, a deadline at the next ``wait`` boundary strictly after
     its time, and the pane closes before the first later tick at or after the
-    deadline. The rest closes at window end. Groups are (symbol, window), so a
-    hot symbol's windows spread over all partitions.
+    deadline. The rest closes at window end. Windows whose prices hardly move
+    have one pane and are plain averages; the ticks of the others go through the
+    state machine, grouped by symbol and window.
     """
-    rows = with_window(ticks, size).select(
+    windowed = with_window(ticks, size)
+    windows = windowed.groupBy("symbol", "window_start").agg(
+        F.count(F.lit(1)).alias("tick_count"), F.avg("price").alias("avg_price"),
+        F.min("price").alias("_low"), F.max("price").alias("_high"),
+    )
+    # No fall can exceed ``soft`` where the whole range of prices doesn't.
+    calm = F.col("_high") - F.col("_low") <= soft * F.col("_low")
+    whole = windows.where(calm).select("symbol", "window_start", F.lit(1).alias("pane_no"), "tick_count", "avg_price")
+    rows = windowed.join(windows.where(~calm), ["symbol", "window_start"], "left_semi").select(
         "symbol", F.unix_micros("window_start").alias("window_start_us"), "seq",
         F.unix_micros("ts").alias("ts_us"), "price",
     )
@@ -188,6 +221,6 @@ def drop_triggered_avg(
         lambda: _DropPanes(hard, soft, w_us),
         "symbol string, window_start_us long, pane_no int, tick_count long, avg_price double",
     )
-    return panes.select(
+    return whole.unionByName(panes.select(
         "symbol", F.timestamp_micros("window_start_us").alias("window_start"), "pane_no", "tick_count", "avg_price"
-    )
+    ))

@@ -1,11 +1,8 @@
-"""Backward as-of join: each event takes the latest status of its key at or
-before its time.
+"""Backward as-of lookups: the latest fact of a key at or before a time.
 
-The two inputs are unioned and, per (key, time bucket), each event takes the
-last status seen in (time, status-before-event, seq) order. A status from an
-earlier bucket is carried in from a small per-(key, bucket) summary, so a hot
-key is processed bucket by bucket instead of in a single task, and the status
-side is never broadcast (it grows with the data).
+Rows are reduced to one per key and time before they are ordered, so a key's
+window is bounded by the time span and not by the number of its rows. No side
+is broadcast, because both grow with the data.
 """
 
 from __future__ import annotations
@@ -13,57 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.time import duration_micros
 
+def latest_at(moments: DataFrame, facts: DataFrame, key: str, value: str) -> DataFrame:
+    """``moments`` with ``value`` of the same key's fact with the greatest ``ts`` at
+    or before theirs; null if there is none. A fact never expires.
 
-def enrich_latest(
-    events: DataFrame,
-    statuses: DataFrame,
-    key: str = "symbol",
-    status: str = "status",
-    out: str = "media_status",
-    bucket: str = "1h",
-) -> DataFrame:
-    """Events with ``out`` = the status of the same key with the greatest time at
-    or before the event (greatest ``seq`` among equal times). Events with no
-    earlier status are dropped; a status never expires.
-
-    ``events`` and ``statuses`` both carry ``key, ts, seq``.
+    ``facts`` holds one row ``key, ts, value`` per key and time, none of them null.
     """
-    b_us = duration_micros(bucket)
-    ev_cols = [c for c in events.columns if c != out]
-    ev = events.select(
-        *ev_cols,
-        F.lit(None).cast("string").alias("_status"),
-        F.lit(1).alias("_side"),
-    )
-    st = statuses.select(
-        key,
-        "ts",
-        "seq",
-        F.col(status).alias("_status"),
-        F.lit(0).alias("_side"),
+    both = moments.withColumn("_side", F.lit(1)).unionByName(
+        facts.select(key, "ts", value, F.lit(0).alias("_side")), allowMissingColumns=True
     )
-    both = ev.unionByName(st, allowMissingColumns=True).withColumn(
-        "_b", F.floor(F.unix_micros("ts") / b_us)
-    )
-    w = Window.partitionBy(key, "_b").orderBy("ts", "_side", "seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = both.withColumn("_local", F.last("_status", ignorenulls=True).over(w))
+    w = Window.partitionBy(key).orderBy("ts", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn(value, F.last(value, ignorenulls=True).over(w))
+    return found.where(F.col("_side") == 1).drop("_side")
 
-    # Per (key, bucket): the bucket's last status, if any; buckets holding only
-    # events are present so that each event bucket finds its carry-in.
-    last_in_bucket = both.groupBy(key, "_b").agg(
-        F.max_by(F.col("_status"), F.when(F.col("_side") == 0, F.struct("ts", "seq"))).alias("_last")
-    )
-    w_b = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_in_bucket.select(key, "_b", F.last("_last", ignorenulls=True).over(w_b).alias("_carry"))
 
-    joined = (
-        local.where(F.col("_side") == 1)
-        .join(carry, [key, "_b"])
-        .withColumn(out, F.coalesce("_local", "_carry"))
-        .where(F.col(out).isNotNull())
-    )
-    return joined.select(*ev_cols, out)
+def with_latest_status(
+    moments: DataFrame, statuses: DataFrame, key: str = "symbol", status: str = "status", out: str = "media_status"
+) -> DataFrame:
+    """``moments`` (one row per key and ``ts``) that have a status, with it as ``out``;
+    of statuses at the same time the one with the greatest ``seq`` holds."""
+    facts = statuses.where(F.col(key).isNotNull()).groupBy(key, "ts").agg(F.max_by(status, "seq").alias(out))
+    return latest_at(moments.where(F.col(key).isNotNull()), facts, key, out).where(F.col(out).isNotNull())
+
+
+def enrich_latest(
+    events: DataFrame, statuses: DataFrame, key: str = "symbol", status: str = "status", out: str = "media_status"
+) -> DataFrame:
+    """Events with ``out`` = the latest status of their key at or before their time;
+    events without one are dropped. Both sides carry ``key, ts``, statuses ``seq`` too.
+
+    The status is looked up once per key and time, then joined back on both.
+    """
+    known = with_latest_status(events.select(key, "ts").distinct(), statuses, key, status, out)
+    return events.join(known, [key, "ts"]).select(*events.columns, out)

@@ -3,16 +3,18 @@ purchase, sessions and hot items."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import previous, running_by_key, running_count, running_max
+from eventide.operators.scan import previous, running_by_key, running_count, sized_slices
+from eventide.operators.sessions import with_session
 from eventide.operators.windows import sliding_aggregate, with_window
 
 
 def running_behavior_count(actions: DataFrame) -> DataFrame:
     """How many times the user has done this kind of action so far, in arrival order."""
-    out = running_by_key(actions, ["user_id", "behavior"], ["seq"], [running_count("behavior_count")])
+    sliced = sized_slices(actions.select("seq", "user_id", "behavior"), ["user_id"], "seq")
+    out = running_by_key(sliced, ["user_id", "behavior"], ["seq"], [running_count("behavior_count")], F.col("slice"))
     return out.select("seq", "user_id", "behavior", "behavior_count")
 
 
@@ -33,7 +35,8 @@ def match_pattern(actions: DataFrame, rules: DataFrame, ts_seconds: str = "ts")
     the bucketed scan; the rule lookup is an equi-join on the two behaviours
     plus the rule's validity range; Spark broadcasts the rules if they are small.
     """
-    prev = running_by_key(actions, ["user_id"], ["seq"], [previous("prev_behavior", F.col("behavior"))])
+    sliced = sized_slices(actions.select("seq", "user_id", "behavior", ts_seconds), ["user_id"], "seq")
+    prev = running_by_key(sliced, ["user_id"], ["seq"], [previous("prev_behavior", F.col("behavior"))], F.col("slice"))
     ranges = rule_ranges(rules)
     cond = (
         (prev["prev_behavior"] == ranges["first_behavior"])
@@ -64,27 +67,19 @@ def time_to_first_buy(actions: DataFrame, buy: str = "buy") -> DataFrame:
     )
 
 
-def user_sessions(actions: DataFrame, gap_seconds: int = 1800, buy: str = "buy", day_bucket: int = 86400) -> DataFrame:
+def user_sessions(actions: DataFrame, gap_seconds: int = 1800, buy: str = "buy") -> DataFrame:
     """Activity sessions per user: a row more than ``gap_seconds`` after the
     session's latest time starts a new one; rows exactly ``gap`` apart share it.
 
-    ``actions.ts`` is epoch seconds. Rows are ordered by time within the
-    user; the previous time and the running session start come from the
-    bucketed scan (day buckets), so a very active user is not one task.
+    ``actions.ts`` is epoch seconds. Actions are first counted per user and
+    second, so what is ordered per user is bounded by the time span.
     """
-    ordered = actions.select("user_id", "seq", "ts", "behavior")
-    bucket = F.floor(F.col("ts") / day_bucket)
-    with_prev = running_by_key(ordered, ["user_id"], ["ts", "seq"], [previous("_prev_ts", F.col("ts"))], bucket)
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("_prev_ts").isNull() | (F.col("ts") - F.col("_prev_ts") > gap_seconds), F.col("ts"))
-    )
-    sessions = running_by_key(
-        starts.drop("_prev_ts"), ["user_id"], ["ts", "seq"], [running_max("session_ts", F.col("_start"))], bucket
+    moments = actions.groupBy("user_id", "ts").agg(
+        F.count(F.lit(1)).alias("actions"), F.count_if(F.col("behavior") == buy).alias("buys")
     )
+    sessions = with_session(moments, "user_id", gap_seconds)
     return sessions.groupBy("user_id", "session_ts").agg(
-        F.max("ts").alias("_last"),
-        F.count(F.lit(1)).alias("actions"),
-        F.sum((F.col("behavior") == buy).cast("bigint")).alias("buys"),
+        F.max("ts").alias("_last"), F.sum("actions").alias("actions"), F.sum("buys").alias("buys")
     ).select(
         "user_id",
         F.timestamp_seconds("session_ts").alias("session_start"),
@@ -94,6 +89,55 @@ def user_sessions(actions: DataFrame, gap_seconds: int = 1800, buy: str = "buy",
     )
 
 
+def _day(ts: str) -> Column:
+    """UTC calendar day of epoch seconds."""
+    return F.date_from_unix_date(F.floor(F.col(ts) / 86400).cast("int"))
+
+
+def conversion_funnel(actions: DataFrame) -> DataFrame:
+    """Per UTC day: page views, visitors, and how many of them viewed, then put
+    something in the cart or favourites, then bought, each step at or after the
+    one before.
+
+    Actions are first reduced to one row per user and second; a user's day then
+    has at most 86,400 rows to order.
+    """
+    seconds = actions.groupBy("user_id", _day("ts").alias("day"), "ts").agg(
+        F.count_if(F.col("behavior") == "pv").alias("_views"),
+        F.bool_or(F.col("behavior").isin("cart", "fav")).alias("_add"),
+        F.bool_or(F.col("behavior") == "buy").alias("_buy"),
+    )
+    so_far = Window.partitionBy("user_id", "day").orderBy("ts")
+    steps = seconds.withColumn("_viewed", F.bool_or(F.col("_views") > 0).over(so_far))
+    steps = steps.withColumn("_added", F.bool_or(F.col("_add") & F.col("_viewed")).over(so_far))
+    users = steps.groupBy("day", "user_id").agg(
+        F.sum("_views").alias("_views"),
+        F.bool_or("_viewed").alias("_viewed"),
+        F.bool_or("_added").alias("_added"),
+        F.bool_or(F.col("_buy") & F.col("_added")).alias("_bought"),
+    )
+    return users.groupBy("day").agg(
+        F.sum("_views").alias("page_views"),
+        F.count("user_id").alias("visitors"),
+        F.count_if("_viewed").alias("viewers"),
+        F.count_if("_added").alias("adders"),
+        F.count_if("_bought").alias("buyers"),
+    )
+
+
+def visitor_retention(actions: DataFrame) -> DataFrame:
+    """Of the users first seen on each UTC day (``cohort_day``), how many are
+    active ``days_later`` days after it."""
+    days = actions.where(F.col("user_id").isNotNull()).select("user_id", _day("ts").alias("day")).distinct()
+    cohorts = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+    active = cohorts.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_later")).agg(
+        F.count(F.lit(1)).alias("active_users")
+    )
+    # On its first day all of a cohort is active.
+    size = F.max(F.when(F.col("days_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_day"))
+    return active.select("cohort_day", "days_later", size.alias("cohort_users"), "active_users")
+
+
 def hourly_counts(actions: DataFrame, size: str = "1h") -> DataFrame:
     """Actions of each kind per tumbling hour."""
     return (

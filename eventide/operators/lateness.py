@@ -72,8 +72,9 @@ def window_members(df: DataFrame, size: str = "5s", delay: str = "5s", key: str
     marks = closes.select(F.col("_q").alias("_pos"), F.lit(0).alias("_t"), "_v").unionByName(
         windows.select(F.col("_w").alias("_pos"), F.lit(1).alias("_t"), F.lit(None).cast("bigint").alias("_v"))
     )
-    nxt = Window.orderBy("_pos", "_t").rowsBetween(1, Window.unboundedFollowing)
-    lookup = marks.withColumn("_close", F.first("_v", ignorenulls=True).over(nxt)).where(F.col("_t") == 1)
+    # Read backwards, so that the frame only grows and each row costs the same.
+    above = Window.orderBy(F.desc("_pos"), F.desc("_t")).rowsBetween(Window.unboundedPreceding, -1)
+    lookup = marks.withColumn("_close", F.last("_v", ignorenulls=True).over(above)).where(F.col("_t") == 1)
     lookup = lookup.select(F.col("_pos").alias("_w"), "_close")
     joined = rows.join(lookup, "_w", "left")
     return joined.select(
@@ -102,32 +103,16 @@ def late_updates(
     rows = with_window(with_max_time(df, inclusive=False), size)
     wm = F.col("_max_us") - F.lit(d)
     last = F.unix_micros("window_end") - F.lit(1000)
-    cls = (
-        F.when(F.col("_max_us").isNull() | (last > wm), F.lit("on_time"))
-        .when(last + F.lit(late) > wm, F.lit("tolerated"))
-        .otherwise(F.lit("dropped"))
-    )
-    rows = rows.withColumn("_class", cls).where(F.col("_class") != "dropped")
-    on_time = (
-        rows.where(F.col("_class") == "on_time")
-        .groupBy(key, "window_start")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
-    w = Window.partitionBy(key, "window_start").orderBy("seq")
-    tolerated = (
-        rows.where(F.col("_class") == "tolerated")
-        .withColumn("_n", F.row_number().over(w))
-        .join(on_time.withColumnRenamed("row_count", "_base"), [key, "window_start"], "left")
-        .select(
-            key,
-            "window_start",
-            (F.coalesce("_base", F.lit(0)) + F.col("_n")).cast("bigint").alias("row_count"),
-            F.when(F.col("_base").isNull() & (F.col("_n") == 1), F.lit("first"))
-            .otherwise(F.lit("updated"))
-            .alias("tag"),
-        )
-    )
-    return on_time.withColumn("tag", F.lit("first")).unionByName(tolerated)
+    on_time = F.col("_max_us").isNull() | (last > wm)
+    tolerated = ~on_time & (last + F.lit(late) > wm)
+    # The watermark never falls, so a window's on-time rows all precede its
+    # tolerated ones, and the two counts tell every emission.
+    counts = rows.groupBy(key, "window_start").agg(F.count_if(on_time).alias("_on_time"), F.count_if(tolerated).alias("_tolerated"))
+    first = F.greatest("_on_time", F.lit(1))
+    total = F.col("_on_time") + F.col("_tolerated")
+    emissions = counts.where(total > 0).select(key, "window_start", first.alias("_first"), F.explode(F.sequence(first, total)).alias("row_count"))
+    tag = F.when(F.col("row_count") == F.col("_first"), F.lit("first")).otherwise(F.lit("updated"))
+    return emissions.select(key, "window_start", "row_count", tag.alias("tag"))
 
 
 def early_firing_sum(

@@ -3,9 +3,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.time import epoch_window_start, local_date
 from eventide.operators.scan import running_by_key, running_min
 from eventide.operators.windows import with_window
 
@@ -123,9 +124,27 @@ def describe_events(parsed: DataFrame) -> DataFrame:
     )
 
 
-def explode_words(parsed: DataFrame) -> DataFrame:
-    """One row per space-separated token of the event type, trailing empties removed."""
-    tokens = F.split(F.rtrim(F.col("event_type")), " ", -1)
-    return parsed.where(F.col("event_type").isNotNull()).select(
-        "file_name", "line_no", F.explode(tokens).alias("word")
+def daily_players(parsed: DataFrame, user_field: int = 7, server_field: int = 8, utc_offset: str = "-8h") -> DataFrame:
+    """Per game server and local day, from heartbeats: active players, players that no
+    server has seen on an earlier day, and the hour with most players (the earliest
+    on ties). Repeated lines change nothing.
+
+    Lines are first reduced to one row per player, server and hour.
+    """
+    user, server = F.get("fields", user_field), F.get("fields", server_field)
+    beats = parsed.where((F.col("event_type") == "alive") & F.col("ts").isNotNull() & (user != "") & (server != ""))
+    hours = beats.select(user.alias("user_id"), server.alias("server_id"), epoch_window_start(F.col("ts"), "1h").alias("hour")).distinct()
+    hours = hours.withColumn("day", epoch_window_start(F.col("hour"), "1d", utc_offset))
+    hours = hours.withColumn("_new", F.col("day") == F.min("day").over(Window.partitionBy("user_id")))
+    players = hours.groupBy("server_id", "day", "user_id").agg(F.bool_or("_new").alias("_new"))
+    players = players.groupBy("server_id", "day").agg(F.count(F.lit(1)).alias("active_players"), F.count_if("_new").alias("new_players"))
+    peaks = hours.groupBy("server_id", "day", "hour").agg(F.count(F.lit(1)).alias("_players"))
+    peaks = peaks.groupBy("server_id", "day").agg(F.min(F.struct((-F.col("_players")).alias("n"), "hour")).alias("_peak"))
+    return players.join(peaks, ["server_id", "day"]).select(
+        "server_id",
+        local_date(F.col("day")).alias("day"),
+        "active_players",
+        "new_players",
+        (-F.col("_peak.n")).alias("peak_players"),
+        F.col("_peak.hour").alias("peak_hour"),
     )

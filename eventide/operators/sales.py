@@ -10,10 +10,11 @@ which depends on the calendar, not on the number of orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.time import duration_micros
+from eventide.functions.time import duration_micros, epoch_window_start
+from eventide.operators.scan import running_by_key, running_sum, span_bucket
 
 MONEY = "decimal(38,2)"
 
@@ -86,3 +87,45 @@ def dashboard(snapshots: DataFrame, k: int = 3) -> DataFrame:
         F.transform("_top", lambda e: e["category"]).alias("top_categories"),
         F.transform("_top", lambda e: e["total_amount"].cast(MONEY)).alias("top_amounts"),
     )
+
+
+def hourly_orders(orders: DataFrame) -> DataFrame:
+    """Orders and their exact amount per category and clock hour."""
+    return orders.groupBy("category", epoch_window_start(F.col("ts"), "1h").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("amount").cast(MONEY).alias("total_amount")
+    )
+
+
+def buyers(orders: DataFrame) -> DataFrame:
+    """Per user: time of the last order, number of orders and their exact amount."""
+    return orders.groupBy("user_id").agg(
+        F.max("ts").alias("last_order"), F.count(F.lit(1)).alias("order_count"), F.sum("amount").cast(MONEY).alias("total_amount")
+    )
+
+
+def score_by_rank(df: DataFrame, value: Column, slice_width: int, scores: int = 5) -> Column:
+    """Score of a row from 1 to ``scores``: 1 plus the whole part of ``scores`` times the
+    share of rows with a strictly lower ``value`` (a whole number).
+
+    Rows are counted per value, and the values are ranked in slices of
+    ``slice_width``, so no task sees all of them. What reaches the rows is the least
+    value of each score.
+    """
+    total = df.count()
+    counts = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_by_key(counts, [], ["value"], [running_sum("below", F.col("n"), inclusive=False)], span_bucket("value", slice_width))
+    score = F.floor(F.coalesce("below", F.lit(0)) * scores / F.lit(total)).cast("int") + 1
+    least = ranked.groupBy(score.alias("score")).agg(F.min("value").alias("least")).collect()
+    return F.greatest(F.lit(1), *[F.when(value >= row["least"], row["score"]) for row in least])
+
+
+def rfm_scores(buyers: DataFrame) -> DataFrame:
+    """Buyers with scores from 1 to 5 for how recently, how often and for how much
+    they ordered; equal values get equal scores. Reads ``buyers`` several times, so
+    give a stored table."""
+    return buyers.select(
+        "*",
+        score_by_rank(buyers, F.unix_micros("last_order"), duration_micros("1min")).alias("recency_score"),
+        score_by_rank(buyers, F.col("order_count"), 1000).alias("frequency_score"),
+        score_by_rank(buyers, (F.col("total_amount") * 100).cast("long"), 100_000).alias("amount_score"),
+    )

@@ -73,6 +73,23 @@ def span_bucket(order_col: str, span: int = DEFAULT_BUCKET_SPAN) -> Column:
     return F.floor(F.col(order_col) / F.lit(span))
 
 
+def sized_slices(df: DataFrame, keys: list[str], order_col: str, rows_per_slice: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
+    """Adds ``slice``: each key's range of ``order_col`` in as many equal parts as its
+    row count needs. Use it as the bucket where most keys are light: they have one
+    slice, so the table of slices stays small.
+
+    Only keys with more than ``rows_per_slice`` rows need a look-up, of which there
+    are at most (rows / ``rows_per_slice``).
+    """
+    sizes = df.groupBy(*keys).agg(
+        F.ceil(F.count(F.lit(1)) / rows_per_slice).alias("_slices"), F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi")
+    )
+    heavy = sizes.where(F.col("_slices") > 1)
+    width = F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_slices"))
+    part = F.coalesce(F.floor((F.col(order_col) - F.col("_lo")) / width), F.lit(0))
+    return df.join(heavy, keys, "left").select(*[df[c] for c in df.columns], part.alias("slice"))
+
+
 def running_by_key(
     df: DataFrame,
     keys: list[str],
@@ -136,9 +153,8 @@ def running_by_key(
 
     local = base.select("*", *local_cols)
 
-    # One row per non-empty (key, bucket) slice, aggregated from the already
-    # partitioned slices (no second scan, no extra shuffle of the rows), then
-    # scanned per key in bucket order.
+    # One row per non-empty (key, bucket) slice, then scanned per key in bucket
+    # order. This reads the summarised columns of the input a second time.
     summary = local.groupBy(*slice_keys).agg(*summary_aggs)
     w_b = Window.partitionBy(*key_cols).orderBy(*bcols)
     w_b_before = w_b.rowsBetween(Window.unboundedPreceding, -1)

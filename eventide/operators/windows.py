@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_micros, window_bounds
+from eventide.operators.asof import with_latest_status
+from eventide.operators.sessions import with_session
 
 
 def with_window(df: DataFrame, size: str = "5s", ts: str = "ts", offset: str | int = 0) -> DataFrame:
@@ -55,6 +57,30 @@ def vwap(ticks: DataFrame, size: str = "5s") -> DataFrame:
     )
 
 
+def vwap_by_status(ticks: DataFrame, statuses: DataFrame, buckets: list[Column]) -> DataFrame:
+    """Per symbol, bucket of time and the status in force: volume, volume-weighted
+    average price (null for zero volume) and tick count.
+
+    Ticks are summed per symbol and time before their status is looked up.
+    ``buckets`` are named expressions of ``ts``.
+    """
+    vol = F.col("volume").cast("bigint")
+    moments = ticks.groupBy("symbol", "ts").agg(
+        F.sum(vol).alias("volume"), F.sum(F.col("price") * vol).alias("_pv"), F.count(F.lit(1)).alias("tick_count")
+    )
+    known = with_latest_status(moments, statuses).select("*", *buckets)
+    names = [c for c in known.columns if c not in moments.columns and c != "media_status"]
+    return (
+        known.groupBy("symbol", *names, "media_status")
+        .agg(F.sum("volume").alias("volume"), F.sum("_pv").alias("_pv"), F.sum("tick_count").alias("tick_count"))
+        .select(
+            "symbol", *names, "media_status", "volume",
+            F.try_divide(F.col("_pv"), F.col("volume").cast("double")).alias("vwap"),
+            "tick_count",
+        )
+    )
+
+
 def tick_summary(ticks: DataFrame, size: str = "5s", offset: str | int = 0) -> DataFrame:
     """Per symbol and window: last price and time to arrive, and total volume."""
     return (
@@ -178,28 +204,69 @@ def window_last_n(ticks: DataFrame, size: str = "60s", n: int = 10) -> DataFrame
     )
 
 
+def _mean_of_kept(kept: DataFrame) -> DataFrame:
+    """Count and mean price per window, from rows that stand for ``_n`` ticks each."""
+    return kept.groupBy("symbol", "window_start", "window_end").agg(
+        F.sum("_n").alias("kept_count"), (F.sum("_sum") / F.sum("_n")).alias("avg_price")
+    )
+
+
 def window_near_last(ticks: DataFrame, size: str = "60s", threshold: float = 1.0) -> DataFrame:
     """Per symbol and window: mean price of ticks within ``threshold`` of the
-    window's last tick (distance ``>= threshold`` drops a tick)."""
-    last = F.max_by("price", "seq").over(_window_partition(["symbol"]))
-    kept = (
+    window's last tick (distance ``>= threshold`` drops a tick). Ticks are first
+    counted per price, so a window orders its distinct prices only."""
+    prices = (
         with_window(ticks, size)
-        .withColumn("_last", last)
-        .where((F.abs(F.col("price") - F.col("_last")) < threshold))
-    )
-    return kept.groupBy("symbol", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("kept_count"), F.avg("price").alias("avg_price")
+        .groupBy("symbol", "window_start", "window_end", "price")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("seq").alias("_seq"))
+        .withColumn("_sum", F.col("price") * F.col("_n"))
     )
+    last = F.max_by("price", "_seq").over(_window_partition(["symbol"]))
+    return _mean_of_kept(prices.withColumn("_last", last).where(F.abs(F.col("price") - F.col("_last")) < threshold))
 
 
 def window_recent(ticks: DataFrame, size: str = "60s", interval: str = "10s") -> DataFrame:
     """Per symbol and window: mean price of ticks no older than the window's
-    greatest time minus ``interval`` (a tick exactly at the bound is kept)."""
+    greatest time minus ``interval`` (a tick exactly at the bound is kept). Ticks
+    are first summed per time, so a window holds one row per distinct time."""
+    times = (
+        with_window(ticks, size)
+        .groupBy("symbol", "window_start", "window_end", "ts")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_sum"))
+    )
     latest = F.max("ts").over(_window_partition(["symbol"]))
     bound = F.timestamp_micros(F.unix_micros("_latest") - F.lit(duration_micros(interval)))
-    kept = with_window(ticks, size).withColumn("_latest", latest).where(F.col("ts") >= bound)
-    return kept.groupBy("symbol", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("kept_count"), F.avg("price").alias("avg_price")
+    return _mean_of_kept(times.withColumn("_latest", latest).where(F.col("ts") >= bound))
+
+
+def symbol_sessions(ticks: DataFrame, gap: str = "5min") -> DataFrame:
+    """Per symbol, spells of trading separated by more than ``gap`` of silence:
+    open and close in arrival order, high, low, volume and tick count."""
+    gap_us = duration_micros(gap)
+    moments = ticks.groupBy("symbol", F.unix_micros("ts").alias("ts")).agg(
+        F.min("seq").alias("_first"),
+        F.max("seq").alias("_last"),
+        F.min_by("price", "seq").alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", "seq").alias("close"),
+        F.sum(F.col("volume").cast("bigint")).alias("volume"),
+        F.count(F.lit(1)).alias("tick_count"),
+    )
+    sessions = with_session(moments, "symbol", gap_us).groupBy("symbol", "session_ts").agg(
+        F.max("ts").alias("_end"),
+        F.min_by("open", "_first").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "_last").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("tick_count").alias("tick_count"),
+    )
+    return sessions.select(
+        "symbol",
+        F.timestamp_micros("session_ts").alias("session_start"),
+        F.timestamp_micros(F.col("_end") + gap_us).alias("session_end"),
+        "open", "high", "low", "close", "volume", "tick_count",
     )
 
 

@@ -68,6 +68,11 @@ def alive_counts_per_server(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.alive_per_server(parsed(spark, data_dir), "1min")
 
 
+def server_daily_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and new players and the busiest hour per game server and day."""
+    return logs.daily_players(parsed(spark, data_dir))
+
+
 def events_after(spark: SparkSession, data_dir: str, limit_ms: int = EVENTS_AFTER_LIMIT_MS) -> DataFrame:
     return logs.events_after(parsed(spark, data_dir), limit_ms)
 

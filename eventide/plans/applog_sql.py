@@ -87,7 +87,23 @@ SELECT file_name, line_no, string_split(line, chr(9))[3] AS key,
 FROM log_lines
 """
 
+SERVER_DAILY_PLAYERS_SQL = PARSED_LOG + """
+, b AS (SELECT fields[8] AS user_id, fields[9] AS server_id, date_trunc('hour', ts) AS hour,
+               CAST(ts + INTERVAL 8 HOUR AS DATE) AS day
+        FROM parsed WHERE event_type = 'alive' AND ts IS NOT NULL AND fields[8] <> '' AND fields[9] <> ''),
+f AS (SELECT user_id, min(day) AS first_day FROM b GROUP BY user_id),
+h AS (SELECT server_id, day, hour, count(DISTINCT user_id) AS players FROM b GROUP BY ALL),
+k AS (SELECT server_id, day, max(players) AS peak_players FROM h GROUP BY ALL),
+top AS (SELECT server_id, day, peak_players, min(hour) AS peak_hour FROM k JOIN h USING (server_id, day)
+      WHERE players = peak_players GROUP BY ALL)
+SELECT server_id, day, count(DISTINCT user_id) AS active_players,
+       count(DISTINCT CASE WHEN day = first_day THEN user_id END) AS new_players, any_value(peak_players) AS peak_players,
+       any_value(peak_hour) AS peak_hour
+FROM b JOIN f USING (user_id) JOIN top USING (server_id, day) GROUP BY server_id, day
+"""
+
 CASES = {
+    "server_daily_players": ("server_daily_players", SERVER_DAILY_PLAYERS_SQL),
     "parse_event_log": ("parse_event_log", PARSE_EVENT_LOG_SQL),
     "alive_events": ("alive_events", ALIVE_EVENTS_SQL),
     "visit_events": ("visit_events", VISIT_EVENTS_SQL),

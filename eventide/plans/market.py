@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import local_date
-from eventide.operators import alerts, asof, lateness, running, windows
+from eventide.functions.time import local_date, window_bounds
+from eventide.operators import alerts, asof, lateness, reports, running, windows
 from eventide.plans.io import output_dir, read_route, table_path, write_and_read, write_routed, write_table
 from eventide.sources import parse_ticks, read_sentiments, read_ticks, typed_sentiments, valid_ticks
 from eventide.sources.ticks import TICKS_SCHEMA
@@ -145,32 +145,56 @@ def late_tick_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_flags(ticks(spark, data_dir), "5s", "5s")
 
 
+def _statuses(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return typed_sentiments(read_sentiments(spark, table_path(data_dir, table)))
+
+
 def enrich_latest_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = typed_sentiments(read_sentiments(spark, table_path(data_dir, "sentiments")))
-    out = asof.enrich_latest(ticks(spark, data_dir), s)
+    out = asof.enrich_latest(ticks(spark, data_dir), _statuses(spark, data_dir, "sentiments"))
     return out.select("seq", "symbol", "price", "ts", "volume", "media_status")
 
 
 def sentiment_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """VWAP per symbol, local trading day and sentiment status."""
-    e = enrich_latest_sentiment(spark, data_dir)
-    vol = F.col("volume").cast("bigint")
-    return (
-        e.groupBy("symbol", local_date(F.col("ts")).alias("trade_day"), "media_status")
-        .agg(F.sum(vol).alias("volume"), F.sum(F.col("price") * vol).alias("_pv"), F.count(F.lit(1)).alias("tick_count"))
-        .select(
-            "symbol",
-            "trade_day",
-            "media_status",
-            "volume",
-            F.try_divide(F.col("_pv"), F.col("volume").cast("double")).alias("vwap"),
-            "tick_count",
-        )
-    )
+    day = local_date(F.col("ts")).alias("trade_day")
+    return windows.vwap_by_status(ticks(spark, data_dir), _statuses(spark, data_dir, "sentiments"), [day])
+
+
+def vwap_by_sentiment_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VWAP per symbol, minute and the sentiment status in force."""
+    start, end = window_bounds(F.col("ts"), "1min")
+    bounds = [start.alias("window_start"), end.alias("window_end")]
+    return windows.vwap_by_status(ticks(spark, data_dir), _statuses(spark, data_dir, "intraday_sentiments"), bounds)
+
+
+def session_window_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of trading per symbol, separated by more than 5 minutes of silence."""
+    return windows.symbol_sessions(ticks(spark, data_dir), "5min")
+
+
+def sentiment_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices before and within five minutes after each change of sentiment."""
+    return reports.price_reaction(ticks(spark, data_dir), _statuses(spark, data_dir, "intraday_sentiments"), "5min")
+
+
+def daily_market_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One candle per symbol and trading day from cleaned ticks, written as a table.
+
+    Rows that don't parse go to the quarantine of ``ticks``; repeated and bad
+    prints stay in ``prints`` under route ``set_aside``, with the reason.
+    """
+    root = output_dir(spark, "daily_market_report", out_dir)
+    typed = ingest_ticks(spark, data_dir, root).drop("media_status")
+    write_routed(reports.judged_prints(typed), f"{root}/prints")
+    kept = read_route(spark, f"{root}/prints", "kept", ["seq", "symbol", "trade_day", "price", "volume"])
+    return write_and_read(spark, reports.daily_candles(kept), f"{root}/report")
 
 
-def rising_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.rising_alert(ticks(spark, data_dir), "3s")
+def rising_price_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts on prices that haven't fallen for 3 seconds. Ticks with the clock are
+    stored first, as several steps read them."""
+    root = output_dir(spark, "rising_price_alerts", out_dir)
+    return alerts.clocked_alerts(write_and_read(spark, alerts.with_clock(ticks(spark, data_dir)), f"{root}/clocked"), "3s")
 
 
 def drop_triggered_avg(spark: SparkSession, data_dir: str) -> DataFrame:

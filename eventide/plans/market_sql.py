@@ -185,3 +185,48 @@ FROM e GROUP BY ALL
 """
 
 STREAM_INGESTED_TICKS_SQL = VALID_TICKS + "SELECT seq, symbol, price, ts, volume FROM valid"
+
+SYMBOL_SESSIONS_SQL = VALID_TICKS + """
+, g AS (SELECT *, ts - lag(ts) OVER (PARTITION BY symbol ORDER BY ts, seq) AS silence FROM valid),
+s AS (SELECT *, count(*) FILTER (WHERE silence > INTERVAL 5 MINUTE) OVER (PARTITION BY symbol ORDER BY ts, seq
+              ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT symbol, min(ts) AS session_start, max(ts) + INTERVAL 5 MINUTE AS session_end, arg_min(price, seq) AS open,
+       max(price) AS high, min(price) AS low, arg_max(price, seq) AS close, sum(volume::BIGINT) AS volume, count(*) AS tick_count
+FROM s GROUP BY symbol, session
+"""
+
+INTRADAY_STATUSES = VALID_TICKS + """
+, s AS (SELECT symbol, make_timestamp(ts_ms * 1000) AS sts, arg_max(status, seq) AS status
+        FROM intraday_sentiments WHERE status IS NOT NULL GROUP BY symbol, ts_ms)
+"""
+
+VWAP_BY_SENTIMENT_WINDOW_SQL = INTRADAY_STATUSES + """
+SELECT v.symbol, time_bucket(INTERVAL 1 MINUTE, v.ts) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, v.ts) + INTERVAL 1 MINUTE AS window_end, s.status AS media_status,
+       sum(v.volume::BIGINT) AS volume, sum(v.price * v.volume) / nullif(sum(v.volume::BIGINT), 0) AS vwap, count(*) AS tick_count
+FROM valid v ASOF JOIN s ON v.symbol = s.symbol AND v.ts >= s.sts GROUP BY ALL
+"""
+
+SENTIMENT_PRICE_REACTION_SQL = INTRADAY_STATUSES + """
+, o AS (SELECT symbol, sts AS changed_at, status, lag(status) OVER (PARTITION BY symbol ORDER BY sts) AS old FROM s),
+r AS (
+  SELECT symbol, changed_at, status,
+         (SELECT arg_max(v.price, (v.ts, v.seq)) FROM valid v WHERE v.symbol = o.symbol AND v.ts <= o.changed_at) AS price_before,
+         (SELECT arg_max(v.price, (v.ts, v.seq)) FROM valid v WHERE v.symbol = o.symbol AND v.ts > o.changed_at
+            AND v.ts <= o.changed_at + INTERVAL 5 MINUTE) AS price_after
+  FROM o WHERE old <> status)
+SELECT *, price_after / nullif(price_before, 0) - 1 AS price_return FROM r
+"""
+
+DAILY_MARKET_REPORT_SQL = VALID_TICKS + """
+, p AS (SELECT *, CAST(ts + INTERVAL 8 HOUR AS DATE) AS trade_day, row(ts, price, volume) AS content,
+               lag(row(ts, price, volume)) OVER (PARTITION BY symbol ORDER BY seq) AS before FROM valid),
+n AS (SELECT *, row_number() OVER (PARTITION BY symbol, trade_day ORDER BY price) AS pos,
+             count(*) OVER (PARTITION BY symbol, trade_day) AS n FROM p WHERE before IS NULL OR before <> content),
+m AS (SELECT symbol, trade_day, max(price) AS median FROM n WHERE pos = (n + 1) // 2 GROUP BY ALL),
+d AS (SELECT symbol, trade_day, arg_min(price, seq) AS open, max(price) AS high, min(price) AS low,
+             arg_max(price, seq) AS close, sum(volume::BIGINT) AS volume
+      FROM n JOIN m USING (symbol, trade_day) WHERE price BETWEEN median / 2 AND median * 2 GROUP BY ALL),
+c AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY trade_day) AS prev_close FROM d)
+SELECT *, 100 * (close - prev_close) / nullif(prev_close, 0) AS change_pct FROM c
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import sales
 from eventide.plans.io import output_dir, table_path, write_and_read
-from eventide.sources import counted_orders, parse_orders, read_orders
+from eventide.sources import counted_orders, paid_orders, parse_orders, read_orders
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +39,14 @@ def sales_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = No
     root = output_dir(spark, "sales_dashboard", out_dir)
     snaps = write_and_read(spark, _snapshots(spark, data_dir), f"{root}/category_snapshots")
     return write_and_read(spark, sales.dashboard(snaps, 3), f"{root}/board")
+
+
+def category_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and amounts per category and hour, redelivered copies counted once."""
+    return sales.hourly_orders(counted_orders(_raw(spark, data_dir)))
+
+
+def buyer_rfm_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every buyer scored from 1 to 5 by recency, frequency and amount of orders."""
+    root = output_dir(spark, "buyer_rfm_scores", out_dir)
+    return sales.rfm_scores(write_and_read(spark, sales.buyers(paid_orders(_raw(spark, data_dir))), f"{root}/buyers"))

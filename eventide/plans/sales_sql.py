@@ -49,10 +49,28 @@ SELECT make_timestamp(epoch_us(ts) // 86400000000 * 86400000000) AS day_start, c
 FROM o WHERE ts IS NOT NULL AND category IS NOT NULL AND order_amount IS NOT NULL GROUP BY ALL
 """
 
+CATEGORY_HOURLY_ORDERS_SQL = ORDERS + """
+SELECT category, date_trunc('hour', ts) AS hour_start, count(*) AS order_count,
+       CAST(sum(CAST(order_amount AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS total_amount
+FROM o WHERE ts IS NOT NULL AND category IS NOT NULL AND order_amount IS NOT NULL GROUP BY ALL
+"""
+
+BUYER_RFM_SCORES_SQL = ORDERS + """
+, b AS (SELECT user_id, max(ts) AS last_order, count(*) AS order_count,
+               CAST(sum(CAST(order_amount AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS total_amount
+        FROM o WHERE ts IS NOT NULL AND order_amount IS NOT NULL GROUP BY user_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_amount) - 1) // count(*) OVER () AS INTEGER) AS amount_score
+FROM b
+"""
+
 CASES = {
     "ingest_shop_orders": ("ingest_shop_orders", INGEST_SHOP_ORDERS_SQL),
     "category_sales": ("category_sales", CATEGORY_SALES_SQL),
     "sales_total": ("sales_total", SALES_TOTAL_SQL),
     "top_categories": ("top_categories", TOP_CATEGORIES_SQL),
     "sales_dashboard": ("sales_dashboard", SALES_DASHBOARD_SQL),
+    "category_hourly_orders": ("category_hourly_orders", CATEGORY_HOURLY_ORDERS_SQL),
+    "buyer_rfm_scores": ("buyer_rfm_scores", BUYER_RFM_SCORES_SQL),
 }

@@ -39,6 +39,16 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.user_sessions(_actions(spark, data_dir), 1800)
 
 
+def daily_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many shoppers viewed, then chose, then bought."""
+    return behavior.conversion_funnel(_actions(spark, data_dir))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new shoppers come back after so many days."""
+    return behavior.visitor_retention(_actions(spark, data_dir))
+
+
 def hourly_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.hourly_counts(typed_behaviors(_actions(spark, data_dir)), "1h")
 

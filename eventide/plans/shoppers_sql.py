@@ -48,6 +48,26 @@ SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 3600)
 FROM r WHERE rank <= 3
 """
 
+DAILY_CONVERSION_FUNNEL_SQL = """
+WITH b AS (SELECT *, CAST(make_timestamp(ts * 1000000) AS DATE) AS day FROM behaviors),
+v AS (SELECT day, user_id, min(ts) FILTER (WHERE behavior = 'pv') AS viewed, count(*) FILTER (WHERE behavior = 'pv') AS views
+      FROM b GROUP BY ALL),
+a AS (SELECT day, user_id, min(ts) AS added FROM b JOIN v USING (day, user_id)
+      WHERE behavior IN ('cart', 'fav') AND ts >= viewed GROUP BY ALL),
+p AS (SELECT DISTINCT day, user_id, true AS bought FROM b JOIN a USING (day, user_id) WHERE behavior = 'buy' AND ts >= added)
+SELECT day, CAST(sum(views) AS BIGINT) AS page_views, count(*) AS visitors, count(viewed) AS viewers, count(added) AS adders,
+       count(bought) AS buyers
+FROM v LEFT JOIN a USING (day, user_id) LEFT JOIN p USING (day, user_id) GROUP BY day
+"""
+
+VISITOR_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day FROM behaviors),
+c AS (SELECT user_id, min(day) AS cohort_day FROM d GROUP BY user_id),
+n AS (SELECT cohort_day, count(*) AS cohort_users FROM c GROUP BY cohort_day)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later, cohort_users, count(*) AS active_users
+FROM d JOIN c USING (user_id) JOIN n USING (cohort_day) GROUP BY ALL
+"""
+
 CASES = {
     "ingest_behaviors": ("ingest_behaviors", INGEST_BEHAVIORS_SQL),
     "running_behavior_count": ("running_behavior_count", RUNNING_BEHAVIOR_COUNT_SQL),
@@ -56,4 +76,6 @@ CASES = {
     "user_sessions": ("user_sessions", USER_SESSIONS_SQL),
     "hourly_behavior_counts": ("hourly_behavior_counts", HOURLY_BEHAVIOR_COUNTS_SQL),
     "hot_items_hourly": ("hot_items_hourly", HOT_ITEMS_HOURLY_SQL),
+    "daily_conversion_funnel": ("daily_conversion_funnel", DAILY_CONVERSION_FUNNEL_SQL),
+    "visitor_retention": ("visitor_retention", VISITOR_RETENTION_SQL),
 }

@@ -14,7 +14,7 @@ from eventide.sources.behaviors import (
 )
 from eventide.sources.keyed_lines import KEYED_LINES_SCHEMA, parse_keyed_lines, read_keyed_lines
 from eventide.sources.logs import LOG_LINES_SCHEMA, parse_log_lines, read_log_lines
-from eventide.sources.orders import SHOP_ORDERS_SCHEMA, counted_orders, parse_orders, read_orders
+from eventide.sources.orders import SHOP_ORDERS_SCHEMA, counted_orders, paid_orders, parse_orders, read_orders
 from eventide.sources.sentiments import SENTIMENTS_SCHEMA, read_sentiments, typed_sentiments
 from eventide.sources.ticks import TICKS_SCHEMA, parse_ticks, read_ticks, valid_ticks
 
@@ -27,6 +27,7 @@ __all__ = [
     "SHOP_ORDERS_SCHEMA",
     "TICKS_SCHEMA",
     "counted_orders",
+    "paid_orders",
     "parse_keyed_lines",
     "parse_log_lines",
     "parse_orders",

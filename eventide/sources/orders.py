@@ -39,11 +39,16 @@ def parse_orders(raw: DataFrame, utc_offset: str = "+08:00") -> DataFrame:
     )
 
 
-def counted_orders(raw: DataFrame, utc_offset: str = "+08:00") -> DataFrame:
-    """Orders that count towards sales: a parsed time, a category and an amount,
-    each order once. The amount becomes an exact two-place decimal."""
+def paid_orders(raw: DataFrame, utc_offset: str = "+08:00") -> DataFrame:
+    """Orders with a parsed time and an amount, each order once. ``amount`` is an
+    exact two-place decimal."""
     return (
         parse_orders(raw, utc_offset)
-        .where(F.col("ts").isNotNull() & F.col("category").isNotNull() & F.col("order_amount").isNotNull())
+        .where(F.col("ts").isNotNull() & F.col("order_amount").isNotNull())
         .withColumn("amount", F.col("order_amount").cast("decimal(18,2)"))
     )
+
+
+def counted_orders(raw: DataFrame, utc_offset: str = "+08:00") -> DataFrame:
+    """Orders that count towards sales: paid orders with a category."""
+    return paid_orders(raw, utc_offset).where(F.col("category").isNotNull())

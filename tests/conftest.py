@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["ticks", "sentiments", "behaviors", "behavior_patterns", "shop_orders", "log_lines", "keyed_lines"]
+TABLES = ["ticks", "sentiments", "behaviors", "behavior_patterns", "shop_orders", "log_lines", "keyed_lines", "intraday_sentiments"]
 
 
 @pytest.fixture(scope="session")

@@ -147,7 +147,7 @@ def test_sessions_merge_at_exact_gap(spark):
         [(1, 1, "pv", 0), (2, 1, "buy", 1800), (3, 1, "pv", 3601), (4, 2, "pv", 50)],
         "seq long, user_id long, behavior string, ts long",
     )
-    got = sorted((r.user_id, r.actions, r.buys) for r in behavior.user_sessions(actions, 1800, day_bucket=600).collect())
+    got = sorted((r.user_id, r.actions, r.buys) for r in behavior.user_sessions(actions, 1800).collect())
     assert got == [(1, 1, 0), (1, 2, 1), (2, 1, 0)]
 
 
@@ -170,16 +170,15 @@ def test_window_join_cogroup_interval(spark):
     assert got == [2, 3]
 
 
-def test_asof_enrichment_across_buckets(spark):
+def test_asof_enrichment(spark):
     ticks = spark.createDataFrame(
         [(i + 1, "S", _ts(s), 1.0, 1) for i, s in enumerate([1, 2, 3, 5])], "seq long, symbol string, ts timestamp, price double, volume int"
     )
     st = spark.createDataFrame(
         [(1, "S", _ts(2), "NORMAL"), (2, "S", _ts(4), "POSITIVE")], "seq long, symbol string, ts timestamp, status string"
     )
-    for bucket in ("1h", "1s"):
-        got = sorted((r.seq, r.media_status) for r in asof.enrich_latest(ticks, st, bucket=bucket).collect())
-        assert got == [(2, "NORMAL"), (3, "NORMAL"), (4, "POSITIVE")]
+    got = sorted((r.seq, r.media_status) for r in asof.enrich_latest(ticks, st).collect())
+    assert got == [(2, "NORMAL"), (3, "NORMAL"), (4, "POSITIVE")]
 
 
 def test_watermarks_and_window_members(spark):

@@ -34,6 +34,10 @@ CASES = {
     "late_tick_flags": (market.late_tick_flags, market_sql.LATE_TICK_FLAGS_SQL),
     "enrich_latest_sentiment": (market.enrich_latest_sentiment, market_sql.ENRICH_LATEST_SENTIMENT_SQL),
     "sentiment_vwap": (market.sentiment_vwap, market_sql.SENTIMENT_VWAP_SQL),
+    "session_window_by_symbol": (market.session_window_by_symbol, market_sql.SYMBOL_SESSIONS_SQL),
+    "vwap_by_sentiment_window": (market.vwap_by_sentiment_window, market_sql.VWAP_BY_SENTIMENT_WINDOW_SQL),
+    "sentiment_price_reaction": (market.sentiment_price_reaction, market_sql.SENTIMENT_PRICE_REACTION_SQL),
+    "daily_market_report": (market.daily_market_report, market_sql.DAILY_MARKET_REPORT_SQL),
 }
 
 for _mod, _sql in ((shoppers, shoppers_sql), (feeds, feeds_sql), (applog, applog_sql), (sales, sales_sql)):

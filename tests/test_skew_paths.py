@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventide.operators import asof, behavior, lateness, logs
+from eventide.operators import asof, lateness, logs
 from eventide.operators.scan import (
     first_of_key,
     previous,
@@ -16,6 +16,7 @@ from eventide.operators.scan import (
     running_max,
     running_min,
     running_sum,
+    sized_slices,
     span_bucket,
 )
 from eventide.plans import applog, market, shoppers
@@ -74,18 +75,25 @@ def test_global_watermark_matches_plain_window(spark, ticks):
     assert_same_rows(small, want)
 
 
-def test_asof_small_buckets_match(spark, data_root, ticks):
+def test_asof_matches_plain_lookup(spark, data_root, ticks):
     s = typed_sentiments(read_sentiments(spark, table_path(f"{data_root}/sf0.01", "sentiments")))
-    big = asof.enrich_latest(ticks, s, bucket="1h").toPandas()
-    small = asof.enrich_latest(ticks, s, bucket="7s").toPandas()
-    assert_same_rows(small, big)
-
-
-def test_sessions_small_buckets_match(spark, data_root):
-    actions = read_behaviors(spark, table_path(f"{data_root}/sf0.01", "behaviors"))
-    big = behavior.user_sessions(actions, 1800).toPandas()
-    small = behavior.user_sessions(actions, 1800, day_bucket=900).toPandas()
-    assert_same_rows(small, big)
+    got = asof.enrich_latest(ticks, s).select("seq", "media_status").toPandas()
+    events = ticks.select("seq", "symbol", "ts").toPandas().sort_values(["ts", "seq"])
+    known = s.toPandas().sort_values(["ts", "seq"]).drop(columns="seq").rename(columns={"status": "media_status"})
+    want = pd.merge_asof(events, known, on="ts", by="symbol").dropna(subset="media_status")
+    assert_same_rows(got, want[["seq", "media_status"]])
+
+
+def test_sized_slices_match_one_slice(spark, data_root):
+    actions = read_behaviors(spark, table_path(f"{data_root}/sf0.01", "behaviors")).select("seq", "user_id", "behavior")
+    sliced = sized_slices(actions, ["user_id"], "seq", rows_per_slice=50)
+    sizes = sliced.groupBy("user_id").agg(F.count("*").alias("n"), F.countDistinct("slice").alias("slices")).toPandas()
+    assert (sizes.loc[sizes["n"] <= 50, "slices"] == 1).all() and (sizes.loc[sizes["n"] > 500, "slices"] > 5).all()
+    specs = [running_count("n"), previous("before", F.col("behavior"))]
+    got = running_by_key(sliced, ["user_id"], ["seq"], specs, F.col("slice")).select("seq", "n", "before").toPandas()
+    w = Window.partitionBy("user_id").orderBy("seq")
+    want = actions.select("seq", F.row_number().over(w).cast("bigint").alias("n"), F.lag("behavior").over(w).alias("before"))
+    assert_same_rows(got, want.toPandas())
 
 
 def test_running_latest_small_buckets_match(spark, data_root):
