@@ -230,3 +230,8 @@ d AS (SELECT symbol, trade_day, arg_min(price, seq) AS open, max(price) AS high,
 c AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY trade_day) AS prev_close FROM d)
 SELECT *, 100 * (close - prev_close) / nullif(prev_close, 0) AS change_pct FROM c
 """
+
+ENRICH_INTRADAY_SENTIMENT_SQL = INTRADAY_STATUSES + """
+SELECT v.seq, v.symbol, v.price, v.ts, v.volume, s.status AS media_status
+FROM valid v ASOF JOIN s ON v.symbol = s.symbol AND v.ts >= s.sts
+"""

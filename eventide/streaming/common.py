@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 
 def read_stream(spark: SparkSession, source: str, schema: str, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
@@ -28,3 +29,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch to its own ``batch_id=`` folder, replacing it: a
     replayed batch rewrites the same rows, never adds them twice."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of all micro-batches written so far, with their ``batch_id``; no rows
+    before the first."""
+    schema += ", batch_id LONG"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -1,4 +1,4 @@
-"""Windowed streaming jobs: OHLC bars and the window join of two feeds."""
+"""OHLC bars over ticks read as a stream: late ticks are dropped, or correct their bar."""
 
 from __future__ import annotations
 
@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.sources.keyed_lines import KEYED_LINES_SCHEMA, parse_keyed_lines
+from eventide.functions.time import duration_micros
+from eventide.operators.windows import with_window
 from eventide.sources.ticks import TICKS_SCHEMA, valid_ticks
-from eventide.streaming.common import read_stream, run
+from eventide.streaming.common import read_batches, read_stream, run, write_batch
+
+PARTS_SCHEMA = (
+    "symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, first_seq LONG, open DOUBLE, high DOUBLE, low DOUBLE, "
+    "last_seq LONG, close DOUBLE, tick_count LONG, last_ts TIMESTAMP"
+)
 
 
 def ohlc_bars_stream(ticks: DataFrame, size: str = "5 seconds", delay: str = "5 seconds") -> DataFrame:
@@ -43,34 +49,45 @@ def ohlc_stream(
     return run(bars.writeStream.format("parquet").option("path", table_dir).outputMode("append"), checkpoint_dir, trigger)
 
 
-def window_join_stream_frame(lines: DataFrame, size: str = "10 seconds", delay: str = "10 seconds") -> DataFrame:
-    """Stream-stream inner join of the left and right channels on key and
-    tumbling window. Both sides carry a watermark, and the window is part of
-    the join key, so state for a window is dropped once the watermark passes it."""
-    valid = parse_keyed_lines(lines)[0]
-    left = (
-        valid.where(F.col("channel") == "left")
-        .withWatermark("ts", delay)
-        .select("key", F.window("ts", size).alias("window"), F.col("seq").alias("left_seq"), F.col("value").alias("left_value"))
-    )
-    right = (
-        valid.where(F.col("channel") == "right")
-        .withWatermark("ts", delay)
-        .select(
-            F.col("key").alias("r_key"), F.window("ts", size).alias("r_window"),
-            F.col("seq").alias("right_seq"), F.col("value").alias("right_value"),
+def complete_bars_stream(
+    spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str, size: str = "5s",
+    max_files: int | None = None, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Bars that no tick is too late for.
+
+    Each micro-batch writes what it adds to its bars, and :func:`read_bars` merges
+    the parts. So the stream keeps no state, and neither the order of the batches
+    nor a replay changes a bar.
+    """
+
+    def write(ticks: DataFrame, batch_id: int) -> None:
+        parts = with_window(ticks, size).groupBy("symbol", "window_start", "window_end").agg(
+            F.min("seq").alias("first_seq"),
+            F.min_by("price", "seq").alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max("seq").alias("last_seq"),
+            F.max_by("price", "seq").alias("close"),
+            F.count(F.lit(1)).alias("tick_count"),
+            F.max("ts").alias("last_ts"),
         )
-    )
-    joined = left.join(right, (left["key"] == right["r_key"]) & (left["window"] == right["r_window"]))
-    return joined.select(
-        "key", F.col("window.start").alias("window_start"), "left_seq", "right_seq", "left_value", "right_value"
-    )
+        write_batch(parts, table_dir, batch_id)
 
+    ticks = valid_ticks(read_stream(spark, source, TICKS_SCHEMA, max_files=max_files))
+    return run(ticks.writeStream.foreachBatch(write), checkpoint_dir, trigger)
 
-def window_join_stream(
-    spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-    max_files: int | None = None, trigger: dict | None = None,
-) -> StreamingQuery:
-    lines = read_stream(spark, source, KEYED_LINES_SCHEMA, max_files=max_files)
-    out = window_join_stream_frame(lines)
-    return run(out.writeStream.format("parquet").option("path", table_dir).outputMode("append"), checkpoint_dir, trigger)
+
+def read_bars(spark: SparkSession, table_dir: str, delay: str = "5s", ended: bool = False) -> DataFrame:
+    """Bars whose window's end lies at least ``delay`` behind the latest tick, with all
+    late ticks so far; when the stream has ``ended``, the open ones too."""
+    parts = read_batches(spark, table_dir, PARTS_SCHEMA)
+    if not ended:
+        latest = parts.agg(F.max(F.unix_micros("last_ts"))).first()[0] or 0
+        parts = parts.where(F.unix_micros("window_end") <= latest - duration_micros(delay))
+    return parts.groupBy("symbol", "window_start", "window_end").agg(
+        F.min_by("open", "first_seq").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "last_seq").alias("close"),
+        F.sum("tick_count").alias("tick_count"),
+    )

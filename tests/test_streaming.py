@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.sources.behaviors import BEHAVIORS_SCHEMA
+from eventide.sources.keyed_lines import KEYED_LINES_SCHEMA
 from eventide.sources.orders import SHOP_ORDERS_SCHEMA
 from eventide.sources.ticks import TICKS_SCHEMA
-from eventide.streaming import ingest, sales, stateful, windows
+from eventide.streaming import ingest, joins, sales, stateful, windows
 
 
 @pytest.fixture()
@@ -85,3 +86,55 @@ def test_ohlc_stream_emits_closed_windows(spark, run_dir):
     bars = spark.read.parquet(f"{run_dir}/bars").collect()
     first = [b for b in bars if b.window_start.second == 0]
     assert len(first) == 1 and (first[0].open, first[0].high, first[0].close, first[0].tick_count) == (1.0, 3.0, 3.0, 2)
+
+
+def test_window_pairs_wait_for_the_window_and_for_late_rows(spark, run_dir):
+    src = f"{run_dir}/in"
+
+    def arrive(part, rows):
+        lines = [(channel, seq, 0, f"k {seconds * 1000} {seq}") for channel, seq, seconds in rows]
+        _land(spark, lines, KEYED_LINES_SCHEMA, f"{src}/{part}")
+        joins.window_join_stream(spark, f"{src}/*", f"{run_dir}/join", f"{run_dir}/ck")
+
+    def pairs(**how):
+        return sorted((r.left_seq, r.right_seq) for r in joins.read_window_pairs(spark, f"{run_dir}/join", **how).collect())
+
+    arrive("p1", [("left", 1, 1), ("right", 2, 2)])
+    assert pairs() == [] and pairs(ended=True) == [(1, 2)]
+    # One channel alone doesn't close a window.
+    arrive("p2", [("left", 3, 75)])
+    assert pairs() == []
+    arrive("p3", [("right", 4, 76)])
+    assert pairs() == [(1, 2)] and pairs(ended=True) == [(1, 2), (3, 4)]
+    arrive("p4", [("right", 5, 3), ("left", 6, 4)])
+    assert pairs() == [(1, 2), (1, 5), (6, 2), (6, 5)]
+
+
+def test_late_ticks_correct_published_bars(spark, run_dir):
+    src = f"{run_dir}/in"
+
+    def arrive(part, rows):
+        _land(spark, [(seq, "A", "20200108", at, price, 1) for seq, at, price in rows], TICKS_SCHEMA, f"{src}/{part}")
+        windows.complete_bars_stream(spark, f"{src}/*", f"{run_dir}/bars", f"{run_dir}/ck")
+        bars = windows.read_bars(spark, f"{run_dir}/bars").orderBy("window_start").collect()
+        return [(b.open, b.high, b.low, b.close, b.tick_count) for b in bars]
+
+    assert arrive("p1", [(1, "093001", 2.0)]) == []
+    assert arrive("p2", [(2, "093011", 3.0)]) == [(2.0, 2.0, 2.0, 2.0, 1)]
+    assert arrive("p3", [(3, "093002", 5.0)]) == [(2.0, 5.0, 2.0, 5.0, 2)]
+
+
+def test_late_status_corrects_enriched_ticks(spark, run_dir):
+    ticks, statuses = f"{run_dir}/ticks", f"{run_dir}/statuses"
+    second = 1578447000000  # 09:30:00 at UTC+8 on 2020-01-08
+
+    def enriched():
+        joins.enrich_sentiment_stream(spark, f"{ticks}/*", f"{statuses}/*", f"{run_dir}/out", f"{run_dir}/ck")
+        return sorted((r.seq, r.media_status) for r in joins.read_enriched(spark, f"{run_dir}/out").collect())
+
+    schema = "seq BIGINT, symbol STRING, ts_ms BIGINT, status STRING"
+    _land(spark, [(1, "A", "20200108", "093001", 1.0, 1), (2, "A", "20200108", "093005", 1.0, 1)], TICKS_SCHEMA, f"{ticks}/p1")
+    _land(spark, [(1, "A", second + 3000, "NORMAL")], schema, f"{statuses}/p1")
+    assert enriched() == [(2, "NORMAL")]
+    _land(spark, [(2, "A", second, "POSITIVE"), (3, "A", second + 4000, "POSITIVE")], schema, f"{statuses}/p2")
+    assert enriched() == [(1, "POSITIVE"), (2, "POSITIVE")]
