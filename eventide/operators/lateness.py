@@ -98,19 +98,33 @@ def late_updates(
     minus 1 ms, a row is on time if ``last > wm``, tolerated if
     ``last + lateness > wm``.
     """
+    counts = arrival_counts(with_max_time(df, inclusive=False), size, delay, lateness, key)
+    return count_emissions(counts.withColumn("emitted", F.lit(0)), key)
+
+
+def arrival_counts(timed: DataFrame, size: str, delay: str, lateness: str, key: str = "key") -> DataFrame:
+    """Per key and window, the rows that came ``on_time`` and those ``tolerated``;
+    ``timed`` holds the greatest earlier time as ``_max_us``."""
     d = duration_micros(delay) + 1000
-    late = duration_micros(lateness)
-    rows = with_window(with_max_time(df, inclusive=False), size)
     wm = F.col("_max_us") - F.lit(d)
     last = F.unix_micros("window_end") - F.lit(1000)
     on_time = F.col("_max_us").isNull() | (last > wm)
-    tolerated = ~on_time & (last + F.lit(late) > wm)
-    # The watermark never falls, so a window's on-time rows all precede its
-    # tolerated ones, and the two counts tell every emission.
-    counts = rows.groupBy(key, "window_start").agg(F.count_if(on_time).alias("_on_time"), F.count_if(tolerated).alias("_tolerated"))
-    first = F.greatest("_on_time", F.lit(1))
-    total = F.col("_on_time") + F.col("_tolerated")
-    emissions = counts.where(total > 0).select(key, "window_start", first.alias("_first"), F.explode(F.sequence(first, total)).alias("row_count"))
+    tolerated = ~on_time & (last + F.lit(duration_micros(lateness)) > wm)
+    return with_window(timed, size).groupBy(key, "window_start").agg(
+        F.count_if(on_time).alias("on_time"), F.count_if(tolerated).alias("tolerated")
+    )
+
+
+def count_emissions(counts: DataFrame, key: str = "key") -> DataFrame:
+    """One row per emission of closed windows beyond the count last ``emitted``.
+
+    The watermark never falls, so a window's on-time rows all precede its
+    tolerated ones, and the two counts tell every emission.
+    """
+    first = F.greatest("on_time", F.lit(1))
+    total = F.col("on_time") + F.col("tolerated")
+    due = F.sequence(F.greatest(first, F.col("emitted") + 1), total)
+    emissions = counts.where(total > F.col("emitted")).select(key, "window_start", first.alias("_first"), F.explode(due).alias("row_count"))
     tag = F.when(F.col("row_count") == F.col("_first"), F.lit("first")).otherwise(F.lit("updated"))
     return emissions.select(key, "window_start", "row_count", tag.alias("tag"))
 

@@ -31,7 +31,8 @@ MAX_STATE = "symbol STRING, max_price DOUBLE, first_ts TIMESTAMP, first_volume I
 PAIR_STATE = "symbol STRING, number LONG, seq LONG, volume LONG"
 
 
-def _carried(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+def carried(spark: SparkSession, path: str, schema: str, batch_id: int | None = None) -> DataFrame:
+    """What earlier batches left for batch ``batch_id``, or for the next one."""
     before = latest_version(spark, path, before=batch_id)
     return spark.createDataFrame([], schema) if before is None else before
 
@@ -46,7 +47,7 @@ def running_max_price_stream(
     def extend(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        before = _carried(batch.sparkSession, f"{table_dir}/state", MAX_STATE, batch_id)
+        before = carried(batch.sparkSession, f"{table_dir}/state", MAX_STATE, batch_id)
         before = before.select("symbol", *[F.col(c).alias(f"_{c}") for c in ("max_price", "first_ts", "first_volume")])
 
         def after_earlier(rows: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def pairwise_avg_volume_stream(
     def pair(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        last = _carried(batch.sparkSession, f"{table_dir}/state", PAIR_STATE, batch_id)
+        last = carried(batch.sparkSession, f"{table_dir}/state", PAIR_STATE, batch_id)
         counted = running_by_key(batch, ["symbol"], ["seq"], [running_count("_n")])
         counted = counted.join(last.select("symbol", F.col("number").alias("_before")), "symbol", "left").select(
             "symbol", (F.coalesce("_before", F.lit(0)) + F.col("_n")).alias("number"), "seq", F.col("volume").cast("long").alias("volume")

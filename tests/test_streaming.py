@@ -11,7 +11,7 @@ from eventide.sources.behaviors import BEHAVIORS_SCHEMA
 from eventide.sources.keyed_lines import KEYED_LINES_SCHEMA
 from eventide.sources.orders import SHOP_ORDERS_SCHEMA
 from eventide.sources.ticks import TICKS_SCHEMA
-from eventide.streaming import ingest, joins, sales, stateful, windows
+from eventide.streaming import ingest, joins, sales, stateful, timers, windows
 
 
 @pytest.fixture()
@@ -138,3 +138,45 @@ def test_late_status_corrects_enriched_ticks(spark, run_dir):
     assert enriched() == [(2, "NORMAL")]
     _land(spark, [(2, "A", second, "POSITIVE"), (3, "A", second + 4000, "POSITIVE")], schema, f"{statuses}/p2")
     assert enriched() == [(1, "POSITIVE"), (2, "POSITIVE")]
+
+
+def test_alerts_wait_for_the_clock_across_restarts(spark, run_dir):
+    src = f"{run_dir}/in"
+
+    def arrive(part, rows):
+        _land(spark, [(seq, symbol, "20200108", at, price, 1) for seq, symbol, at, price in rows], TICKS_SCHEMA, f"{src}/{part}")
+        timers.rising_alerts_stream(spark, f"{src}/*", f"{run_dir}/out", f"{run_dir}/ck")
+        return alerts()
+
+    def alerts(**how):
+        return sorted((r.symbol, r.alert_ts.second) for r in timers.read_alerts(spark, f"{run_dir}/out", **how).collect())
+
+    # A's timer for second 5 and B's for second 6 are open when the job stops.
+    assert arrive("p1", [(1, "A", "093001", 2.0), (2, "B", "093001", 2.0), (3, "A", "093002", 2.0), (4, "B", "093003", 3.0)]) == []
+    assert alerts(ended=True) == [("A", 5), ("B", 6)]
+    # B falls in time; the clock, not a tick of A, lets A's timer fire.
+    assert arrive("p2", [(5, "B", "093005", 1.0), (6, "B", "093007", 1.0)]) == [("A", 5)]
+    assert arrive("p3", [(7, "A", "093008", 3.0)]) == [("A", 5)]
+    assert alerts(ended=True) == [("A", 5), ("A", 11), ("B", 10)]
+
+
+def test_late_rows_update_counts_across_restarts(spark, run_dir):
+    src = f"{run_dir}/in"
+
+    def arrive(part, rows):
+        _land(spark, [("left", seq, 0, f"k {ms} 1") for seq, ms in rows], KEYED_LINES_SCHEMA, f"{src}/{part}")
+        timers.late_updates_stream(spark, f"{src}/*", f"{run_dir}/out", f"{run_dir}/ck")
+        return counts()
+
+    def counts(**how):
+        rows = timers.read_late_updates(spark, f"{run_dir}/out", **how).collect()
+        return sorted((r.window_start.second, r.row_count, r.tag) for r in rows)
+
+    assert arrive("p1", [(1, 1000), (2, 2000), (3, 9999)]) == []
+    # The watermark reaches the end of the first window, which then gets a late row.
+    assert arrive("p2", [(4, 10000)]) == [(0, 2, "first")]
+    assert arrive("p3", [(5, 3000), (6, 14999)]) == [(0, 2, "first"), (0, 3, "updated")]
+    # One more in time, then one beyond the allowed lateness.
+    got = arrive("p4", [(7, 4000), (8, 15000), (9, 4000)])
+    assert got == [(0, 2, "first"), (0, 3, "updated"), (0, 4, "updated"), (5, 1, "first")]
+    assert counts(ended=True) == [*got[:3], (5, 1, "first"), (10, 2, "first"), (15, 1, "first")]
