@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators import joins, lateness, windows
 from eventide.plans.io import output_dir, read_route, table_path, write_routed
 from eventide.sources import parse_keyed_lines, read_keyed_lines
+from eventide.sources.keyed_lines import checked_lines
 
 KEYED_COLUMNS = ["channel", "seq", "arrived_ms", "key", "ts", "value"]
 
@@ -24,16 +25,11 @@ def _side(df: DataFrame, channel: str) -> DataFrame:
 def parse_keyed_lines_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows and quarantined lines written in one pass; returns the typed rows."""
     root = output_dir(spark, "parse_keyed_lines", out_dir)
-    valid, quarantine = parse_keyed_lines(read_keyed_lines(spark, table_path(data_dir, "keyed_lines")))
-    checked = valid.select(
-        *KEYED_COLUMNS, F.lit(None).cast("string").alias("line"), F.lit(None).cast("string").alias("reason"),
-        F.lit("typed").alias("route"),
-    ).unionByName(
-        quarantine.select(
-            "channel", "seq", "arrived_ms",
-            F.lit(None).cast("string").alias("key"), F.lit(None).cast("timestamp").alias("ts"),
-            F.lit(None).cast("int").alias("value"), "line", "reason", F.lit("quarantine").alias("route"),
-        )
+    rows = checked_lines(read_keyed_lines(spark, table_path(data_dir, "keyed_lines")))
+    valid = F.col("reason").isNull()
+    checked = rows.select(
+        *KEYED_COLUMNS, F.when(~valid, F.col("line")).alias("line"), "reason",
+        F.when(valid, F.lit("typed")).otherwise(F.lit("quarantine")).alias("route"),
     )
     write_routed(checked, f"{root}/keyed_lines")
     return read_route(spark, f"{root}/keyed_lines", "typed", KEYED_COLUMNS)

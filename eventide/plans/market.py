@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from eventide.functions.time import local_date, window_bounds
 from eventide.operators import alerts, asof, lateness, reports, running, windows
 from eventide.plans.io import output_dir, read_route, table_path, write_and_read, write_routed, write_table
-from eventide.sources import parse_ticks, read_sentiments, read_ticks, typed_sentiments, valid_ticks
-from eventide.sources.ticks import TICKS_SCHEMA
+from eventide.sources import read_sentiments, read_ticks, typed_sentiments, valid_ticks
+from eventide.sources.ticks import TICKS_SCHEMA, checked_ticks
 
 TYPED_TICK_COLUMNS = ["seq", "symbol", "price", "ts", "volume", "media_status"]
 RAW_TICK_COLUMNS = [c.split()[0] for c in TICKS_SCHEMA.split(", ")]
@@ -27,26 +27,14 @@ def ingest_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Parse raw ticks, write typed ticks and quarantined rows in one pass, and
     return the typed table."""
     root = output_dir(spark, "ingest_ticks", out_dir)
-    raw = read_ticks(spark, table_path(data_dir, "ticks"))
-    valid, quarantine = parse_ticks(raw)
-    checked = valid.select(
-        *TYPED_TICK_COLUMNS,
-        *[F.lit(None).cast(t).alias(f"raw_{c}") for c, t in (("trade_date", "string"), ("trade_time", "string"))],
-        F.lit(None).cast("string").alias("reason"),
-        F.lit("typed").alias("route"),
-    ).unionByName(
-        quarantine.select(
-            "seq",
-            "symbol",
-            "price",
-            F.lit(None).cast("timestamp").alias("ts"),
-            "volume",
-            F.lit(None).cast("string").alias("media_status"),
-            F.col("trade_date").alias("raw_trade_date"),
-            F.col("trade_time").alias("raw_trade_time"),
-            "reason",
-            F.lit("quarantine").alias("route"),
-        )
+    rows = checked_ticks(read_ticks(spark, table_path(data_dir, "ticks")))
+    valid = F.col("_reason").isNull()
+    checked = rows.select(
+        "seq", "symbol", "price", F.when(valid, F.col("_ts")).alias("ts"), "volume",
+        F.when(valid, F.lit("")).alias("media_status"),
+        *[F.when(~valid, F.col(c)).alias(f"raw_{c}") for c in ("trade_date", "trade_time")],
+        F.col("_reason").alias("reason"),
+        F.when(valid, F.lit("typed")).otherwise(F.lit("quarantine")).alias("route"),
     )
     write_routed(checked, f"{root}/ticks")
     return read_route(spark, f"{root}/ticks", "typed", TYPED_TICK_COLUMNS)

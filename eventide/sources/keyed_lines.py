@@ -25,31 +25,36 @@ def read_keyed_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     return read_table(spark, path, KEYED_LINES_SCHEMA, fmt)
 
 
-def parse_keyed_lines(raw: DataFrame, sep: str = " ") -> tuple[DataFrame, DataFrame]:
-    """``(valid, quarantine)``; valid is ``channel, seq, arrived_ms, key, ts, value``."""
+def checked_lines(raw: DataFrame, sep: str = " ") -> DataFrame:
+    """Raw rows with ``key, ts, value``, or with the ``reason`` why a line is rejected."""
     parts = F.split(F.col("line"), re.escape(sep), -1)
     ms_text, value_text = F.get(parts, 1), F.get(parts, 2)
-    checked = raw.select(
+    fields = raw.select(
         "*",
         F.size(parts).alias("_n"),
         F.get(parts, 0).alias("_key"),
         F.when(all_digits(ms_text), ms_text.try_cast("bigint")).alias("_ms"),
         F.when(all_digits(value_text), value_text.try_cast("int")).alias("_value"),
     )
-    ok = (F.col("_n") == 3) & F.coalesce(F.col("_ms") <= MAX_EPOCH_MS, F.lit(False)) & F.col("_value").isNotNull()
-    valid = checked.where(ok).select(
-        "channel",
-        "seq",
-        "arrived_ms",
-        F.col("_key").alias("key"),
-        F.timestamp_millis("_ms").alias("ts"),
-        F.col("_value").alias("value"),
-    )
     reason = (
-        F.when(F.col("_n") != 3, F.lit("not three fields"))
+        F.when(F.col("line").isNull() | (F.col("_n") != 3), F.lit("not three fields"))
         .when(F.col("_ms").isNull(), F.lit("bad epoch_ms"))
         .when(F.col("_ms") > MAX_EPOCH_MS, F.lit("epoch_ms beyond timestamps"))
-        .otherwise(F.lit("bad value"))
+        .when(F.col("_value").isNull(), F.lit("bad value"))
+    )
+    judged = fields.withColumn("reason", reason)
+    valid = F.col("reason").isNull()
+    return judged.select(
+        *raw.columns,
+        F.when(valid, F.col("_key")).alias("key"),
+        F.when(valid, F.timestamp_millis("_ms")).alias("ts"),
+        F.when(valid, F.col("_value")).alias("value"),
+        "reason",
     )
-    quarantine = checked.where(~ok).select(*raw.columns, reason.alias("reason"))
-    return valid, quarantine
+
+
+def parse_keyed_lines(raw: DataFrame, sep: str = " ") -> tuple[DataFrame, DataFrame]:
+    """``(valid, quarantine)``; valid is ``channel, seq, arrived_ms, key, ts, value``."""
+    checked = checked_lines(raw, sep)
+    valid = checked.where(F.col("reason").isNull()).select("channel", "seq", "arrived_ms", "key", "ts", "value")
+    return valid, checked.where(F.col("reason").isNotNull()).select(*raw.columns, "reason")

@@ -22,7 +22,8 @@ def read_ticks(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return read_table(spark, path, TICKS_SCHEMA, fmt)
 
 
-def _with_checks(raw: DataFrame, utc_offset: str) -> DataFrame:
+def checked_ticks(raw: DataFrame, utc_offset: str = "+08:00") -> DataFrame:
+    """Raw rows with their instant ``_ts`` and, if they are rejected, a ``_reason``."""
     ts = parse_local(F.concat(F.col("trade_date"), F.col("trade_time")), "yyyyMMddHHmmss", utc_offset)
     reason = (
         F.when(F.col("trade_date").isNull() | F.col("trade_time").isNull(), F.lit("missing time"))
@@ -39,7 +40,7 @@ def parse_ticks(raw: DataFrame, utc_offset: str = "+08:00") -> tuple[DataFrame,
     valid: ``seq, symbol, price, ts, volume, media_status`` (media_status is
     empty until enrichment). quarantine: the raw row plus ``reason``.
     """
-    checked = _with_checks(raw, utc_offset)
+    checked = checked_ticks(raw, utc_offset)
     valid = checked.where(F.col("_reason").isNull()).select(
         "seq",
         "symbol",

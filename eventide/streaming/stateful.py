@@ -21,6 +21,10 @@ from eventide.streaming.common import read_stream, run
 # State functions run in Python workers; ship this module's code with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A user's rows of one micro-batch are sorted in memory, so a backlog is read in
+# steps of this many files, oldest first.
+BATCH_FILES = 16
+
 COUNT_OUT = "seq long, user_id long, behavior string, behavior_count long"
 PAIR_OUT = "seq long, user_id long, prev_behavior string, behavior string, ts long"
 
@@ -91,7 +95,7 @@ def pattern_stream(actions: DataFrame, rules: DataFrame) -> DataFrame:
 
 def running_behavior_count_stream(
     spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-    max_files: int | None = None, trigger: dict | None = None,
+    max_files: int | None = BATCH_FILES, trigger: dict | None = None,
 ) -> StreamingQuery:
     actions = read_stream(spark, source, BEHAVIORS_SCHEMA, max_files=max_files)
     out = running_count_stream(actions)
@@ -100,7 +104,7 @@ def running_behavior_count_stream(
 
 def pattern_matches_stream(
     spark: SparkSession, source: str, rules: DataFrame, table_dir: str, checkpoint_dir: str,
-    max_files: int | None = None, trigger: dict | None = None,
+    max_files: int | None = BATCH_FILES, trigger: dict | None = None,
 ) -> StreamingQuery:
     actions = read_stream(spark, source, BEHAVIORS_SCHEMA, max_files=max_files)
     out = pattern_stream(actions, rules)

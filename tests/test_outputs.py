@@ -2,7 +2,7 @@
 
 from eventide.operators import partitioning
 from eventide.operators.sales import category_sales, dashboard
-from eventide.plans import applog, market
+from eventide.plans import applog, feeds, market
 from eventide.sources.keyed_lines import parse_keyed_lines
 from eventide.sources.orders import SHOP_ORDERS_SCHEMA
 from eventide.streaming import kafka
@@ -60,3 +60,16 @@ def test_kafka_reads_all_records_unless_told_otherwise():
     assert options["kafka.group.id"] == "g" and options["kafka.session.timeout.ms"] == "5000"
     assert "maxOffsetsPerTrigger" not in options
     assert kafka.kafka_options("host:9092", "applog", poll_size=30)["maxOffsetsPerTrigger"] == "30"
+
+
+def test_ingest_stores_every_row_once(spark, data_root, tmp_path):
+    """Typed and rejected rows together are all rows, each on its own route."""
+    d = f"{data_root}/odd"
+    market.ingest_ticks(spark, d, str(tmp_path / "ticks"))
+    feeds.parse_keyed_lines_job(spark, d, str(tmp_path / "lines"))
+    rejected = market.tick_quarantine(spark, str(tmp_path / "ticks/ticks"))
+    assert rejected.where("reason IS NULL").count() == 0
+    for table, written in (("ticks", "ticks/ticks"), ("keyed_lines", "lines/keyed_lines")):
+        stored = spark.read.parquet(str(tmp_path / written))
+        assert stored.count() == spark.read.parquet(f"{d}/{table}.parquet").count()
+        assert stored.where("(route = 'typed') <> (reason IS NULL) OR (route = 'typed') <> (ts IS NOT NULL)").count() == 0
