@@ -27,8 +27,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-copies."""
-    return without_near_duplicates(docs)
+    """Keeps one document of each group of near-copies, which share four fifths of their shingles."""
+    return without_near_duplicates(docs, percent=80)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ links are confirmed on the full sets, in blocks of bounded size.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +24,9 @@ from eventide.llm.components import connected_components
 from eventide.llm.shingles import MinHash, distinct, shingle_hashes, text_blocks
 from eventide.llm.storage import stored
 
-#: Two sets of Jaccard similarity 0.85 share no prefix of 6 in any of 24 trees
-#: with probability 1e-5, and none of 8 with 5e-4.
-TREES = 24
 SHALLOW, DEEP = 6, 8
+#: Greatest chance that two sets just similar enough share no deep prefix in any tree.
+MISSED = 5e-4
 #: A region of more sets than this is told apart by the deep prefix.
 CROWDED = 256
 #: Most sets and most shingles compared in one task, on each side.
@@ -34,9 +34,15 @@ BLOCK_SETS = 2048
 BLOCK_SHINGLES = 2_000_000
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashing = MinHash(TREES * DEEP)
-    salt = np.random.default_rng(3).integers(1, 2**63, (TREES, DEEP), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+def trees_for(percent: int) -> int:
+    """Trees that find sets of this similarity: each has a common prefix with
+    probability similarity ** DEEP. Equal sets need no tree."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 99) / 100) ** DEEP)))
+
+
+def _fingerprints(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
+    hashing = MinHash(trees * DEEP)
+    salt = np.random.default_rng(3).integers(1, 2**63, (trees, DEEP), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     row = TaskContext.get().partitionId() << 36
     for batch in batches:
         counts = np.zeros(len(batch), np.int64)
@@ -47,7 +53,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             full = np.flatnonzero(np.diff(begins))
             if not len(full):
                 continue
-            parts = hashing.of_runs(hashes, begins[full]).reshape(len(full), TREES, DEEP) * salt
+            parts = hashing.of_runs(hashes, begins[full]).reshape(len(full), trees, DEEP) * salt
             deep = np.bitwise_xor.accumulate(parts ^ (parts >> np.uint64(29)), axis=2)
             shallow, deep = deep[:, :, SHALLOW - 1].view(np.int64), deep[:, :, -1].view(np.int64)
             for i, at in enumerate(full):
@@ -150,7 +156,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     """
     columns = "row long, doc_id long, n_shingles long, set_key binary, shallow array<long>, deep array<long>"
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    found = stored(rows.mapInArrow(_fingerprints, columns), "near_duplicates/found")
+    trees = trees_for(percent)
+    found = stored(rows.mapInArrow(lambda batches: _fingerprints(batches, trees), columns), "near_duplicates/found")
     linkable = found.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
     sets = linkable.groupBy("set_key").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id"))
 
