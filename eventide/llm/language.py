@@ -2,7 +2,9 @@
 
 Each language is known by a zstandard raw-content dictionary of its own example
 text. A text is encoded whole with every dictionary; the smallest result names
-the language, and the margin to the next says how sure that is.
+the language, and the margin to the next says how sure that is. Each block of a
+long text starts from the dictionary anew, or what the text itself has shown
+would soon serve every language as well.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 2_000
 DICTIONARY_BYTES = 96 << 10
+#: Bytes of a text encoded from one start, so that the margin doesn't shrink with length.
+BLOCK_BYTES = 16 << 10
 #: Share of its size that a text must save against the second-best dictionary.
 #: Texts of fewer letters can't show a margin, and aren't held to it.
 LEAST_MARGIN = 0.005
@@ -76,7 +80,8 @@ def language_of(languages: dict[str, bytes]) -> Column:
                 out.append({"lang": UNKNOWN, "score": 0.0, "letters": len(letters)})
                 continue
             data = letters.encode()
-            sizes = [len(coder.compress(data)) for coder in coders]
+            blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
+            sizes = [sum(len(coder.compress(block)) for block in blocks) for coder in coders]
             at = sizes.index(min(sizes))
             second = min(sizes[:at] + sizes[at + 1 :], default=2 * sizes[at])
             out.append({"lang": names[at], "score": 1 - sizes[at] / second, "letters": len(letters)})
