@@ -2,13 +2,14 @@
 
 Besides known formats, long tokens that mix letters and digits are put through a
 battery of randomness tests over the alphabet of their inferred encoding. How
-high a p-value a token must reach is set for each length, from all tokens of the
-corpus: truly random tokens spread their p-values evenly, so what lies above that
+high a p-value a token must reach is set for each length, from all distinct tokens
+of the corpus: truly random tokens spread their p-values evenly, so what lies above that
 even share is the expected number of false discoveries.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 
@@ -76,6 +77,10 @@ def randomness(token: str) -> float:
     return min(1.0, 3 * min(uniform, runs, serial))
 
 
+def _hash(token: str) -> int:
+    return int.from_bytes(hashlib.blake2b(token.encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def _scan(texts: pa.Array) -> pa.Array:
     out = []
     for text in texts:
@@ -85,9 +90,9 @@ def _scan(texts: pa.Array) -> pa.Array:
         for match in _TOKEN.finditer(text):
             inside = any(s["start"] < match.end() and match.start() < s["end"] for s in spans)
             if not inside and _MIXED.match(match[0]):
-                tokens.append({"start": match.start(), "end": match.end(), "p": randomness(match[0])})
+                tokens.append({"start": match.start(), "end": match.end(), "p": randomness(match[0]), "hash": _hash(match[0])})
         out.append({"base": spans, "tokens": tokens})
-    return pa.array(out, pa.struct({"base": pa.list_(pa.struct({"start": pa.int64(), "rank": pa.int32(), "end": pa.int64(), "kind": pa.string(), "base": pa.bool_()})), "tokens": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "p": pa.float64()}))}))
+    return pa.array(out, pa.struct({"base": pa.list_(pa.struct({"start": pa.int64(), "rank": pa.int32(), "end": pa.int64(), "kind": pa.string(), "base": pa.bool_()})), "tokens": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "p": pa.float64(), "hash": pa.int64()}))}))
 
 
 def find_secrets(documents: DataFrame, false_share: float = 0.05) -> DataFrame:
@@ -95,13 +100,14 @@ def find_secrets(documents: DataFrame, false_share: float = 0.05) -> DataFrame:
 
     Base spans are leftmost, non-overlapping matches of PATTERNS. Spans of kind
     ``random`` are tokens apart from those, at most an estimated ``false_share``
-    of them false for each length class. Null and empty texts have no spans;
+    of the distinct ones false for each length class. Null and empty texts have no spans;
     repeated rows and ids are scanned one by one; other columns are ignored.
     """
-    scan = F.arrow_udf(_scan, f"struct<base: {SPANS}, tokens: array<struct<start: bigint, end: bigint, p: double>>>").asNondeterministic()
+    scan = F.arrow_udf(_scan, f"struct<base: {SPANS}, tokens: array<struct<start: bigint, end: bigint, p: double, hash: bigint>>>").asNondeterministic()
     found = stored(documents.select("doc_id", scan("text").alias("found")), "secrets")
-    tokens = found.select(F.explode("found.tokens").alias("t")).select(_length(F.col("t")).alias("length"), F.floor(F.col("t.p") * STEPS).alias("step"))
-    least = _least_p_values(tokens.groupBy("length", "step").count().collect(), false_share)
+    tokens = found.select(F.explode("found.tokens").alias("t")).select(_length(F.col("t")).alias("length"), F.floor(F.col("t.p") * STEPS).alias("step"), "t.hash")
+    # Copies of a token say nothing more about how p-values spread.
+    least = _least_p_values(tokens.distinct().groupBy("length", "step").count().collect(), false_share)
     if not least:
         return found.select("doc_id", F.col("found.base").alias("spans"))
     needed = F.create_map(*(F.lit(x) for pair in least.items() for x in pair))
@@ -117,7 +123,7 @@ def _length(token: Column) -> Column:
 
 def _least_p_values(seen: list[Row], false_share: float) -> dict[int, float]:
     """For each length class the least p-value at which the estimated share of
-    tokens that aren't random stays within ``false_share``."""
+    distinct tokens that aren't random stays within ``false_share``."""
     counts: dict[int, np.ndarray] = {}
     for length, step, n in seen:
         counts.setdefault(length, np.zeros(STEPS + 1))[step] += n
