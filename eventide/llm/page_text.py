@@ -106,15 +106,17 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
 
 
 def main_text(page: str | None) -> str:
-    """The page's article: its kept blocks, joined by an empty line. If any block
-    lies in an article element, blocks outside of one are dropped."""
+    """The page's article: its kept blocks, joined by an empty line. If any of them
+    lies in an article element, blocks outside of one are dropped; articles in side
+    elements, such as comments and teasers, don't count."""
     blocks = text_blocks(page or "")
     if not blocks:
         return ""
     own = np.array([b[1:] for b in blocks], dtype=float)
     around = np.vstack([np.zeros(2), own[:, :2], np.zeros(2)])
     kept = block_classifier().predict(np.hstack([own[:, :2], around[:-2], around[2:], own[:, 2:]])) > 0.5
-    if own[:, 2].any():
+    article = (own[:, 2] > 0) & (own[:, 3] == 0)
+    if (kept & article).any():
         kept &= own[:, 2] > 0
     return "\n\n".join(block[0] for block, keep in zip(blocks, kept, strict=True) if keep)
 

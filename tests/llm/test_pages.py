@@ -62,6 +62,13 @@ def test_main_text():
     assert main_text(plain) == ("word " * 60).strip() + "\n\n" + ("more " * 50).strip()
 
 
+def test_main_text_beside_articles_of_readers():
+    # A made-up page whose only article elements are comments.
+    text = "<div class='entry-content'><p>" + "word " * 60 + "</p><p>" + "more " * 50 + "</p></div>"
+    comments = "<div id='comments'><article><p>I do not agree with any of this, said a reader.</p></article></div>"
+    assert main_text(f"<body>{text}{comments}</body>") == ("word " * 60).strip() + "\n\n" + ("more " * 50).strip()
+
+
 def test_token_trees_follow_edits():
     encoding, rng = encoding_of(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")), random.Random(3)
     for text in ["", " ", "a b", "it's  a\n\n test " * 300, "x" * 2_000, "ä ö 12 " * 400]:
