@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from eventide.llm.near_duplicates import near_duplicate_groups
 from eventide.llm.packing import pack
 from eventide.llm.page_text import page_text
 from eventide.llm.spans import span_digest
+from eventide.llm.storage import stored
+from eventide.llm.vector_codes import coded, learned_codebooks
 from eventide.plans.io import table_path
 
 
@@ -71,3 +75,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     found = _table(spark, data_dir, "pages").select("page_id", "url", page_text("html").alias("text"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short code of every embedding, its error, and the error of all vectors with its label."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = learned_codebooks(vectors)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    codes = stored(coded(vectors, books), "vector_codes")
+    labels = codes.groupBy(F.col("label").alias("_label")).agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
