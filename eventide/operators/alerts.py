@@ -151,8 +151,8 @@ def with_clock(ticks: DataFrame) -> DataFrame:
     return clocked.select("symbol", "seq", F.unix_micros("ts").alias("ts_us"), "price", "clock_us")
 
 
-class _DropPanes(GroupMachine):
-    """Row layout: symbol, window_start_us, seq, ts_us, price."""
+class DropPanes(GroupMachine):
+    """Panes of a window. Row layout: symbol, window_start_us, seq, ts_us, price."""
 
     def __init__(self, hard: float, soft: float, wait_us: int):
         self.hard, self.soft, self.wait_us = hard, soft, wait_us
@@ -160,16 +160,19 @@ class _DropPanes(GroupMachine):
         self.prev = None
         self.deadline = None
 
+    def closed_pane(self) -> tuple:
+        return (*self.key, self.pane_no, self.count, self.total / self.count)
+
     def _close(self) -> list[tuple]:
         out = []
         if self.count:
-            out.append((self.key[0], self.key[1], self.pane_no, self.count, self.total / self.count))
+            out.append(self.closed_pane())
             self.pane_no += 1
         self.count, self.total, self.deadline = 0, 0.0, None
         return out
 
-    def step(self, row) -> list[tuple]:
-        _, _, _, ts_us, price = row
+    def advance(self, ts_us: int, price: float) -> list[tuple]:
+        """Take up the next tick; returns the panes that it closes."""
         out = []
         if self.deadline is not None and ts_us >= self.deadline:
             out.extend(self._close())
@@ -184,6 +187,9 @@ class _DropPanes(GroupMachine):
         self.prev = price
         return out
 
+    def step(self, row) -> list[tuple]:
+        return self.advance(row[3], row[4])
+
     def finish(self) -> list[tuple]:
         return self._close()
 
@@ -218,7 +224,7 @@ def drop_triggered_avg(
         rows,
         ["symbol", "window_start_us"],
         ["seq"],
-        lambda: _DropPanes(hard, soft, w_us),
+        lambda: DropPanes(hard, soft, w_us),
         "symbol string, window_start_us long, pane_no int, tick_count long, avg_price double",
     )
     return whole.unionByName(panes.select(

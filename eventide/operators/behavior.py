@@ -27,6 +27,32 @@ def rule_ranges(rules: DataFrame) -> DataFrame:
     )
 
 
+def with_previous(actions: DataFrame, ts: str = "ts") -> DataFrame:
+    """Each action with ``prev_behavior``, that of the same user's action before it in
+    arrival order."""
+    sliced = sized_slices(actions.select("seq", "user_id", "behavior", ts), ["user_id"], "seq")
+    pairs = running_by_key(sliced, ["user_id"], ["seq"], [previous("prev_behavior", F.col("behavior"))], F.col("slice"))
+    return pairs.drop("slice")
+
+
+def match_rules(pairs: DataFrame, rules: DataFrame, ts: str = "ts") -> DataFrame:
+    """Actions which, with the one before, equal the rule active at their time."""
+    ranges = rule_ranges(rules)
+    cond = (
+        (pairs["prev_behavior"] == ranges["first_behavior"])
+        & (pairs["behavior"] == ranges["second_behavior"])
+        & (pairs[ts] >= ranges["valid_from"])
+        & (ranges["valid_to"].isNull() | (pairs[ts] < ranges["valid_to"]))
+    )
+    return pairs.join(ranges, cond).select(
+        pairs["seq"],
+        pairs["user_id"],
+        ranges["first_behavior"],
+        ranges["second_behavior"],
+        F.timestamp_seconds(pairs[ts]).alias("ts"),
+    )
+
+
 def match_pattern(actions: DataFrame, rules: DataFrame, ts_seconds: str = "ts") -> DataFrame:
     """Rows whose previous action (same user, arrival order) and own action equal
     the rule active at the row's time.
@@ -35,22 +61,7 @@ def match_pattern(actions: DataFrame, rules: DataFrame, ts_seconds: str = "ts")
     the bucketed scan; the rule lookup is an equi-join on the two behaviours
     plus the rule's validity range; Spark broadcasts the rules if they are small.
     """
-    sliced = sized_slices(actions.select("seq", "user_id", "behavior", ts_seconds), ["user_id"], "seq")
-    prev = running_by_key(sliced, ["user_id"], ["seq"], [previous("prev_behavior", F.col("behavior"))], F.col("slice"))
-    ranges = rule_ranges(rules)
-    cond = (
-        (prev["prev_behavior"] == ranges["first_behavior"])
-        & (prev["behavior"] == ranges["second_behavior"])
-        & (prev[ts_seconds] >= ranges["valid_from"])
-        & (ranges["valid_to"].isNull() | (prev[ts_seconds] < ranges["valid_to"]))
-    )
-    return prev.join(ranges, cond).select(
-        prev["seq"],
-        prev["user_id"],
-        ranges["first_behavior"],
-        ranges["second_behavior"],
-        F.timestamp_seconds(prev[ts_seconds]).alias("ts"),
-    )
+    return match_rules(with_previous(actions, ts_seconds), rules, ts_seconds)
 
 
 def time_to_first_buy(actions: DataFrame, buy: str = "buy") -> DataFrame:

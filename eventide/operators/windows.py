@@ -154,37 +154,62 @@ def sliding_aggregate(
     keys: list[str],
     size: str,
     slide: str,
-    aggs: dict[str, tuple[str, Column | None]],
+    aggs: dict[str, tuple],
     ts: str = "ts",
+    offset: str | int = 0,
 ) -> DataFrame:
-    """Additive aggregates (``count``/``sum``) over overlapping windows.
-
-    Rows are first reduced to one row per key and slide-long slot; each slot
-    row is then copied into the ``size / slide`` windows that contain it and
-    re-summed. Only the pre-aggregated slots are multiplied, never raw rows.
+    """Mergeable aggregates over overlapping windows that start every ``slide``, shifted by
+    ``offset`` from the epoch.
+
+    ``aggs`` names them: ``("count", None)``, ``(kind, value)`` for ``sum``, ``min`` and ``max``,
+    ``(kind, value, order)`` for ``first`` and ``last``. Rows are first reduced to one
+    row per key and slide-long slot; each slot row is then copied into the
+    ``size / slide`` windows that contain it and merged. Only the pre-aggregated slots
+    are multiplied, never raw rows.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
         raise ValueError("size must be a multiple of slide")
     copies = size_us // slide_us
-    slot_start = with_window(df, slide, ts).drop("window_end").withColumnRenamed("window_start", "_slot")
-    partial = []
-    for name, (kind, expr) in aggs.items():
-        if kind == "count":
-            partial.append(F.count(F.lit(1)).alias(name))
-        elif kind == "sum":
-            partial.append(F.sum(expr).alias(name))
+    slot_start = with_window(df, slide, ts, offset).drop("window_end").withColumnRenamed("window_start", "_slot")
+    partial, merged = [], []
+    for name, (kind, value, *order) in aggs.items():
+        if kind in ("count", "sum"):
+            partial.append((F.count(F.lit(1)) if kind == "count" else F.sum(value)).alias(name))
+            merged.append(F.sum(name).alias(name))
+        elif kind in ("min", "max"):
+            extreme = F.min if kind == "min" else F.max
+            partial.append(extreme(value).alias(name))
+            merged.append(extreme(name).alias(name))
+        elif kind in ("first", "last"):
+            pick, extreme = (F.min_by, F.min) if kind == "first" else (F.max_by, F.max)
+            partial += [pick(value, order[0]).alias(name), extreme(order[0]).alias(f"_at_{name}")]
+            merged.append(pick(name, f"_at_{name}").alias(name))
         else:
-            raise ValueError(f"not additive: {kind}")
+            raise ValueError(f"not mergeable: {kind}")
     slots = slot_start.groupBy(*keys, "_slot").agg(*partial)
     spread = slots.withColumn(
         "_i", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
     ).withColumn(
         "window_start", F.timestamp_micros(F.unix_micros("_slot") - F.col("_i").cast("bigint") * F.lit(slide_us))
     )
-    return spread.groupBy(*keys, "window_start").agg(
-        *[F.sum(name).alias(name) for name in aggs]
-    ).withColumn("window_end", F.timestamp_micros(F.unix_micros("window_start") + F.lit(size_us)))
+    return spread.groupBy(*keys, "window_start").agg(*merged).withColumn(
+        "window_end", F.timestamp_micros(F.unix_micros("window_start") + F.lit(size_us))
+    )
+
+
+def sliding_bars(ticks: DataFrame, size: str = "12h", slide: str = "1h", offset: str = "-8h") -> DataFrame:
+    """Price bars over overlapping windows: open and close in arrival order, high, low,
+    volume and tick count."""
+    bars = sliding_aggregate(
+        ticks, ["symbol"], size, slide,
+        {
+            "open": ("first", F.col("price"), "seq"), "high": ("max", F.col("price")), "low": ("min", F.col("price")),
+            "close": ("last", F.col("price"), "seq"), "volume": ("sum", F.col("volume").cast("bigint")), "tick_count": ("count", None),
+        },
+        offset=offset,
+    )
+    return bars.select("symbol", "window_start", "window_end", "open", "high", "low", "close", "volume", "tick_count")
 
 
 def _window_partition(keys: list[str]) -> Window:

@@ -219,3 +219,8 @@ def window_near_last_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_recent_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.window_recent(ticks(spark, data_dir), "60s", "10s")
+
+
+def sliding_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half-day price bars per symbol, restated every hour."""
+    return windows.sliding_bars(ticks(spark, data_dir))

@@ -235,3 +235,10 @@ ENRICH_INTRADAY_SENTIMENT_SQL = INTRADAY_STATUSES + """
 SELECT v.seq, v.symbol, v.price, v.ts, v.volume, s.status AS media_status
 FROM valid v ASOF JOIN s ON v.symbol = s.symbol AND v.ts >= s.sts
 """
+
+SLIDING_PRICE_BARS_SQL = VALID_TICKS + """
+, h AS (SELECT *, time_bucket(INTERVAL 1 HOUR, ts) - k * INTERVAL 1 HOUR AS start FROM valid, range(0, 12) AS r(k))
+SELECT symbol, start AS window_start, start + INTERVAL 12 HOUR AS window_end, arg_min(price, seq) AS open, max(price) AS high,
+       min(price) AS low, arg_max(price, seq) AS close, sum(volume::BIGINT) AS volume, count(*) AS tick_count
+FROM h GROUP BY symbol, start
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators import behavior, partitioning
+from eventide.operators import behavior, partitioning, sessions
 from eventide.plans.io import output_dir, table_path, write_and_read, write_table
 from eventide.sources import read_behaviors, read_patterns, typed_behaviors
 
@@ -64,3 +64,9 @@ def rebalance_behaviors(spark: SparkSession, data_dir: str, out_dir: str | None
     balanced = partitioning.rebalance(_actions(spark, data_dir), n)
     write_table(balanced, f"{root}/behaviors")
     return balanced
+
+
+def sessions_by_action_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions in which two hours may pass after something went into the cart or
+    favourites, and half an hour after anything else."""
+    return sessions.sessions_by_action(_actions(spark, data_dir), {"cart": 7200, "fav": 7200})

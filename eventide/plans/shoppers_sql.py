@@ -68,7 +68,18 @@ SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later, cohort_users
 FROM d JOIN c USING (user_id) JOIN n USING (cohort_day) GROUP BY ALL
 """
 
+SESSIONS_BY_ACTION_GAP_SQL = """
+WITH o AS (SELECT *, ts + CASE WHEN behavior IN ('cart', 'fav') THEN 7200 ELSE 1800 END AS open_until FROM behaviors),
+p AS (SELECT *, max(open_until) OVER (PARTITION BY user_id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM o),
+s AS (SELECT *, sum(CASE WHEN reached IS NULL OR ts > reached THEN 1 ELSE 0 END)
+             OVER (PARTITION BY user_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sid FROM p)
+SELECT user_id, make_timestamp(min(ts) * 1000000) AS session_start, make_timestamp(max(open_until) * 1000000) AS session_end,
+       count(*) AS actions, count(*) FILTER (WHERE behavior = 'buy') AS buys
+FROM s GROUP BY user_id, sid
+"""
+
 CASES = {
+    "sessions_by_action_gap": ("sessions_by_action_gap", SESSIONS_BY_ACTION_GAP_SQL),
     "ingest_behaviors": ("ingest_behaviors", INGEST_BEHAVIORS_SQL),
     "running_behavior_count": ("running_behavior_count", RUNNING_BEHAVIOR_COUNT_SQL),
     "pattern_matches": ("pattern_matches", PATTERN_MATCHES_SQL),
