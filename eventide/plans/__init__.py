@@ -8,4 +8,5 @@ shoppers  shopper actions and pattern rules
 feeds     the two keyed text feeds
 applog    the application log
 sales     shop orders and the live sales board
+files     raw text files; these jobs take the files' path instead
 """

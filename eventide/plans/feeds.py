@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators import joins, lateness, windows
 from eventide.plans.io import output_dir, read_route, table_path, write_routed
 from eventide.sources import parse_keyed_lines, read_keyed_lines
-from eventide.sources.keyed_lines import checked_lines
+from eventide.sources.keyed_lines import checked_lines, checked_plain_lines
 
 KEYED_COLUMNS = ["channel", "seq", "arrived_ms", "key", "ts", "value"]
 
@@ -78,3 +78,15 @@ def late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_firing_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.early_firing_sum(lines(spark, data_dir), "key", "value", "1d", "-8h", "5s")
+
+
+def arrival_window_join(spark: SparkSession, raw: DataFrame, out_dir: str | None = None, size: str = "10s") -> DataFrame:
+    """Pairs of the left and right channel for feeds of plain ``key value`` lines, which
+    carry no time: both must arrive in the same window. Rejected lines are stored with
+    their number and reason."""
+    root = output_dir(spark, "arrival_window_join", out_dir)
+    rows = checked_plain_lines(raw.select("channel", "seq", "arrived_ms", "line"))
+    valid = F.col("reason").isNull()
+    write_routed(rows.withColumn("route", F.when(valid, "typed").otherwise("quarantine")), f"{root}/lines")
+    typed = read_route(spark, f"{root}/lines", "typed", ["channel", "seq", "key", F.timestamp_millis("arrived_ms").alias("ts"), "value"])
+    return joins.window_join(_side(typed, "left"), _side(typed, "right"), "key", size)

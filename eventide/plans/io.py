@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import new_run_dir
@@ -37,6 +37,6 @@ def write_routed(checked: DataFrame, path: str) -> None:
     write_table(checked, path, [ROUTE])
 
 
-def read_route(spark: SparkSession, path: str, route: str, columns: list[str]) -> DataFrame:
+def read_route(spark: SparkSession, path: str, route: str, columns: list[str | Column]) -> DataFrame:
     """One route of a routed table; the route filter prunes partitions."""
     return spark.read.parquet(path).where(F.col(ROUTE) == route).select(*columns)

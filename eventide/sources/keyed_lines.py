@@ -58,3 +58,19 @@ def parse_keyed_lines(raw: DataFrame, sep: str = " ") -> tuple[DataFrame, DataFr
     checked = checked_lines(raw, sep)
     valid = checked.where(F.col("reason").isNull()).select("channel", "seq", "arrived_ms", "key", "ts", "value")
     return valid, checked.where(F.col("reason").isNotNull()).select(*raw.columns, "reason")
+
+
+def checked_plain_lines(raw: DataFrame) -> DataFrame:
+    """Rows whose ``line`` is just ``key value``: with both, or with the ``reason`` why a line
+    is rejected. It is split on single spaces, untrimmed."""
+    parts = F.split("line", " ", -1)
+    text = F.get(parts, 1)
+    value = F.when(all_digits(text), text.try_cast("int"))
+    reason = (
+        F.when(F.col("line").isNull() | (F.size(parts) != 2), "not two fields")
+        .when(F.get(parts, 0) == "", "empty key")
+        .when(value.isNull(), "bad value")
+    )
+    valid = F.col("reason").isNull()
+    judged = raw.select("*", reason.alias("reason"), F.get(parts, 0).alias("_key"), value.alias("_value"))
+    return judged.select(*raw.columns, F.when(valid, F.col("_key")).alias("key"), F.when(valid, F.col("_value")).alias("value"), "reason")

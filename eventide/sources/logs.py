@@ -20,35 +20,21 @@ LOG_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
 def read_log_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Stored log lines. For raw ``.log`` files use :func:`read_log_files`."""
+    """Stored log lines. For raw files see :mod:`eventide.plans.files`."""
     return read_table(spark, path, LOG_LINES_SCHEMA, fmt)
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text log files to ``file_name, line_no, line``.
-
-    Files are read whole (``wholetext``) so line numbers are exact; each file
-    is one task, which suits per-server log files of bounded size.
-    """
-    files = spark.read.option("wholetext", "true").text(path)
-    lines = files.select(
-        F.input_file_name().alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("pos", "line"),
-    )
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
-def parse_log_lines(lines: DataFrame, utc_offset: str = "+08:00") -> DataFrame:
+def parse_log_lines(lines: DataFrame, utc_offset: str = "+08:00", number: list[str] | None = None) -> DataFrame:
     """``file_name, line_no, ts, event_type, raw, fields`` for every line.
 
     ``ts`` is null when field 0 is not a strict local time; ``event_type`` is
     null for a line with a single field. Joining ``fields`` with tabs gives
-    back ``raw``.
+    back ``raw``. ``number`` names the columns that tell a line's place in its file.
     """
     fields = split_tabs(F.col("line"))
     return lines.select(
         "file_name",
-        "line_no",
+        *(number or ["line_no"]),
         parse_local(field(fields, 0), LOG_TIME_PATTERN, utc_offset).alias("ts"),
         field(fields, 1).alias("event_type"),
         F.col("line").alias("raw"),

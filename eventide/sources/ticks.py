@@ -24,7 +24,9 @@ def read_ticks(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 def checked_ticks(raw: DataFrame, utc_offset: str = "+08:00") -> DataFrame:
     """Raw rows with their instant ``_ts`` and, if they are rejected, a ``_reason``."""
-    ts = parse_local(F.concat(F.col("trade_date"), F.col("trade_time")), "yyyyMMddHHmmss", utc_offset)
+    # Both widths on their own: 7 and 7 digits also make 14.
+    widths = (F.char_length("trade_date") == 8) & (F.char_length("trade_time") == 6)
+    ts = F.when(widths, parse_local(F.concat(F.col("trade_date"), F.col("trade_time")), "yyyyMMddHHmmss", utc_offset))
     reason = (
         F.when(F.col("trade_date").isNull() | F.col("trade_time").isNull(), F.lit("missing time"))
         .when(F.col("_ts").isNull(), F.lit("bad date or time"))
@@ -34,6 +36,18 @@ def checked_ticks(raw: DataFrame, utc_offset: str = "+08:00") -> DataFrame:
     return raw.withColumn("_ts", ts).withColumn("_reason", reason)
 
 
+def ticks_in_lines(lines: DataFrame) -> DataFrame:
+    """Raw ticks from ``line`` = ``symbol,trade_date,trade_time,price,volume``, unquoted, for
+    :func:`checked_ticks`. A price or volume that is no number becomes null, and all
+    values do if there are not five fields."""
+    parts = F.split("line", ",", -1)
+    at = lambda i: F.when(F.size(parts) == 5, F.get(parts, i))
+    return lines.select(
+        "*", at(0).alias("symbol"), at(1).alias("trade_date"), at(2).alias("trade_time"),
+        at(3).try_cast("double").alias("price"), at(4).try_cast("int").alias("volume"),
+    )
+
+
 def parse_ticks(raw: DataFrame, utc_offset: str = "+08:00") -> tuple[DataFrame, DataFrame]:
     """``(valid, quarantine)``.
 
