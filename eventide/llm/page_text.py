@@ -31,11 +31,16 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _OPTIONAL_END = frozenset("p li dt dd tr td th option thead tbody tfoot colgroup".split())
 _MAIN = frozenset(["article", "main"])
 _ASIDE = frozenset("nav header footer aside form menu dialog fieldset head figcaption".split())
-_ASIDE_NAME = re.compile(
-    r"""\b(?:class|id|role|aria-label)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|masthead|footer|sidebar|aside|widget
-      |related|share|social|comments?|replies|reply|respond|discussion|disqus|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|signup|login|search)(?![a-z])|\bhidden\b|display\s*:\s*none""",
-    re.I | re.X,
+_NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
+_QUOTED = re.compile(r"""(?<!style=)(?:"[^"]*"|'[^']*')""", re.I)
+# Words in names of elements beside the article, and those that turn such a name round.
+_ASIDE_WORDS = frozenset(
+    """ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb
+    breadcrumbs masthead footer sidebar aside widget widgets related share sharing social comment comments replies reply respond
+    discussion disqus cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup login search""".split()
 )
+_NOT_ASIDE_WORDS = frozenset("no not non without with has".split())
 
 # One labelled block a line: kept; then words, link density, words and link density
 # of the block before and of the one after, inside an article, inside a side element.
@@ -44,6 +49,8 @@ BLOCKS = """
 1   1 0.00  70 0.0   9 0.0 1 0 | 1  60 0.00   0 0.0   0 0.0 1 0 | 1  14 0.30  90 0.0  80 0.0 1 0 | 1   5 1.00  60 0.0  70 0.0 1 0
 1  90 0.02  60 0.0  75 0.0 0 0 | 1  35 0.00   8 0.0  90 0.0 0 0 | 1  18 0.10  80 0.0  70 0.0 0 0 | 1   9 0.00   1 1.0  60 0.0 0 0
 1  12 0.00  60 0.0   4 0.0 0 0 | 1  50 0.20  40 0.0   3 1.0 0 0 | 1   3 0.00  45 0.0  55 0.0 0 0 | 1  70 0.00   0 0.0   0 0.0 0 0
+1   1 1.00   1 1.0   1 1.0 1 0 | 1  12 1.00   5 1.0   0 0.0 1 0 | 1   3 0.80   2 1.0   9 0.0 1 0 | 1  30 0.95  50 0.0  60 0.0 1 0
+1   2 1.00   0 0.0  60 0.0 1 0 | 1   9 0.70  60 0.0   3 1.0 1 0 | 1  20 0.90   9 1.0  12 1.0 1 0 | 1   4 1.00   0 0.0   0 0.0 1 0
 0   1 1.00   1 1.0   1 1.0 0 1 | 0   2 1.00   0 0.0   1 1.0 0 1 | 0  12 0.00   9 0.0   0 0.0 0 1 | 0  40 0.00   1 1.0   9 0.0 0 1
 0  25 0.00  80 0.0  30 0.0 1 1 | 0   6 0.00  70 0.0  90 0.0 1 1 | 0  90 0.00  80 0.0  70 0.0 1 1 | 0   9 0.50  60 0.0   8 0.0 0 1
 0   1 1.00   1 1.0   1 1.0 0 0 | 0   3 1.00   2 1.0   4 1.0 0 0 | 0   4 0.80   3 1.0   9 0.0 0 0 | 0   2 1.00  50 0.0   2 1.0 0 0
@@ -57,37 +64,59 @@ def block_classifier() -> Tree:
     return Tree(table[:, 1:], table[:, 0], depth=5)
 
 
+def _names_side(attributes: str, in_article: bool) -> bool:
+    """Whether an element's attributes hide it or name it as one beside the article. A
+    header inside an article is the headline's."""
+    if _HIDDEN.search(_QUOTED.sub("", attributes)):
+        return True
+    for found in _NAMES.finditer(attributes):
+        for name in (found[1] or found[2] or found[3] or "").lower().split():
+            words = set(re.split(r"[-_]+", name))
+            if not words & _NOT_ASIDE_WORDS and (words & _ASIDE_WORDS or ("header" in words and not in_article)):
+                return True
+    return False
+
+
 def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
-    """(text, words, link density, inside an article, inside a side element)."""
+    """(text, words, link density, inside an article, inside a side element).
+
+    A form counts as a side element unless it holds the article or most of the
+    page's words: some sites put one around the whole page.
+    """
     blocks, parts, linked = [], [], []
-    stack: list[tuple[str, bool, bool]] = []  # tag, article, side
+    stack: list[tuple[str, bool, int]] = []  # tag, article, side: 0, 1 or the number of a form
+    forms: dict[int, int] = {}  # words by form; very many once it holds an article
+    link_at: int | None = None  # depth at which the open link began
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             words = text.count(" ") + 1
             links = len(html.unescape("".join(linked)).split())
-            article, side = stack[-1][1:] if stack else (False, False)
+            article, side = stack[-1][1:] if stack else (False, 0)
+            if side > 1:
+                forms[side] += words
             blocks.append((text, words, min(1.0, links / words), article, side))
         parts.clear()
         linked.clear()
 
-    in_link = False
     for token in _TOKEN.finditer(page):
         if (text := token["text"]) is not None:
             parts.append(text)
-            if in_link:
+            if link_at is not None:
                 linked.append(text + " ")
             continue
         if not (tag := (token["tag"] or "").lower()):
             continue
+        attributes = token["attributes"]
         if tag == "a":
-            in_link = not token["close"]
+            anchor = attributes.strip() and not re.search(r"\bhref\b", attributes, re.I)
+            link_at = None if token["close"] or anchor else len(stack)
         if tag == "br":
             parts.append(" ")
-        attributes = token["attributes"]
-        side = bool(attributes) and not token["close"] and bool(_ASIDE_NAME.search(attributes)) and tag not in ("html", "body", *_MAIN)
-        if tag in _INLINE and not side and not (token["close"] and stack and stack[-1][0] == tag):
+        article, outer = stack[-1][1:] if stack else (False, 0)
+        named = bool(attributes) and not token["close"] and tag not in ("html", "body", *_MAIN) and _names_side(attributes, article)
+        if tag in _INLINE and not named and not (token["close"] and stack and stack[-1][0] == tag):
             continue
         flush()
         if token["close"]:
@@ -97,12 +126,22 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         elif tag not in _VOID and not attributes.endswith("/"):
             if tag in _OPTIONAL_END and stack and stack[-1][0] == tag:
                 stack.pop()
-            article, outer = stack[-1][1:] if stack else (False, False)
             # A header inside an article holds its headline.
-            side |= outer or (tag in _ASIDE and not (tag in ("header", "figcaption") and article))
+            if named or outer == 1 or (tag in _ASIDE - {"form"} and not (tag in ("header", "figcaption") and article)):
+                side = 1
+            elif tag == "form" and not outer:
+                side = len(forms) + 2
+                forms[side] = 0
+            else:
+                side = outer
+            if tag in _MAIN and side > 1:
+                forms[side] = len(page)
             stack.append((tag, article or tag in _MAIN, side))
+        if link_at is not None and len(stack) < link_at:
+            link_at = None
     flush()
-    return blocks
+    most = sum(block[1] for block in blocks) / 2
+    return [(*block[:4], block[4] == 1 or (block[4] > 1 and forms[block[4]] <= most)) for block in blocks]
 
 
 def main_text(page: str | None) -> str:

@@ -1,5 +1,6 @@
 """Archives, page text and token trees on small made-up input."""
 
+import html
 import io
 import os
 import random
@@ -62,6 +63,45 @@ def test_main_text():
     assert main_text(plain) == ("word " * 60).strip() + "\n\n" + ("more " * 50).strip()
 
 
+WORDS = " ".join(f"word{i}" for i in range(60))
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<article><div class='overflow-hidden'><p>{WORDS}</p></div></article>", WORDS),
+    (f"<main><div class='no-sidebar'><p>{WORDS}</p></div></main>", WORDS),
+    (f"<form action=/><input type=hidden><article><p>{WORDS}</p><form><p>Your mail</form></article></form>", WORDS),
+    (f"<article><a name=top><h1>Title</h1><p>{WORDS}</p></article>", f"Title\n\n{WORDS}"),
+    (f"<article><header class='entry-header'><h1>Title</h1></header><p>{WORDS}</p></article>", f"Title\n\n{WORDS}"),
+    (f"<article><h2 class='section-header'>Part</h2><p>{WORDS}</p></article>", f"Part\n\n{WORDS}"),
+    (f"<article><p>{WORDS}</p><p><a href=/x>All of it is one link</a></p></article>", f"{WORDS}\n\nAll of it is one link"),
+    (f"<article><p>{WORDS}<p hidden>no</p><p style='display: none'>no</p><p data-x='hidden'>yes</p></article>", f"{WORDS}\n\nyes"),
+    (f"<header>Site</header><div class='site-header'>Site</div><article><p>{WORDS}</p></article>", WORDS),
+    (f"<form><p>{WORDS}</p><p>{WORDS}</p></form>", f"{WORDS}\n\n{WORDS}"),
+])
+def test_articles_in_common_markup(page, text):
+    assert main_text(f"<body>{page}</body>") == text
+
+
+def test_generated_pages_give_their_article():
+    """Made-up articles among everything that doesn't belong to one, in any order."""
+    pick = random.Random(6)
+    beside = [
+        "<nav><ul><li><a href=/>Home</a><li><a href=/b>More</a></ul></nav>", "<aside><p>Elsewhere people read this.</p></aside>",
+        "<div class='ad-slot top'>Buy one now</div>", "<div id=cookie_consent><p>We use cookies here.</p></div>", "<script>if (a<b) x('<p>')</script>",
+        "<footer><p>All rights</p></footer>", "<form><label>Mail</label><button>Send</button></form>", "<!-- <p>old</p> -->",
+        "<section class='comments'><article><p>I disagree with this, said a reader.</p></article></section>", "<style>p { color: red }</style>",
+    ]
+    for _ in range(200):
+        texts = [" ".join(pick.choices(["ab", "c&d", "é", "x<y", "“z”"], k=pick.randrange(1, 90))) for _ in range(pick.randrange(1, 9))]
+        inner = "".join(
+            pick.choice(["<p>{}</p>", "<p class=lead>{}", "<ul><li>{}</ul>", "<h2>{}</h2>", "<blockquote><p>{}</p></blockquote>", "<p><b>{}</b></p>"]).format(html.escape(t))
+            + pick.choice(["", "", pick.choice(beside)])
+            for t in texts
+        )
+        around = [pick.choice(beside) for _ in range(4)]
+        assert main_text(f"<html><body>{''.join(around[:2])}<article>{inner}</article>{''.join(around[2:])}</body></html>") == "\n\n".join(texts)
+
+
 def test_main_text_beside_articles_of_readers():
     # A made-up page whose only article elements are comments.
     text = "<div class='entry-content'><p>" + "word " * 60 + "</p><p>" + "more " * 50 + "</p></div>"
