@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.cutting_stock import patterns
@@ -26,8 +26,8 @@ LENGTH = 4096
 END_ID = 2
 #: Lengths are rounded up to multiples of this for the linear program.
 WIDTH = 16
-#: Patterns that leave more of a sequence empty than this aren't used.
-MOST_EMPTY = 0.01
+#: Patterns that leave more of a sequence empty than this aren't used, on average.
+MOST_EMPTY = 0.02
 TOKENIZER = "word_bpe_49k.json"
 #: Most rows, of five numbers each, that are sent to every executor.
 BROADCAST_ROWS = 100_000
@@ -49,7 +49,7 @@ def _pieces(tokenizer: str | None):
                 for at in range(0, len(ids), 4 * LENGTH):
                     own = ids[at : at + 4 * LENGTH]
                     size = -(-len(own) // (4 * WIDTH))
-                    out.append((part, (part << 36) + row, doc_id, at // 4, len(own) // 4, len(ids) // 4, zlib.crc32(own), size, ranks[size], own))
+                    out.append((part, (part << 36) + row, doc_id, at // 4, len(own) // 4, len(ids) // 4, zlib.crc32(own), size, ranks[size], _narrow(own)))
                     ranks[size] += 1
                     row += 1
                 if len(out) >= 1000:
@@ -61,6 +61,22 @@ def _pieces(tokenizer: str | None):
     return split
 
 
+def _narrow(ids: bytes) -> bytes:
+    """Ids as 16-bit numbers if they all fit; half the size to store and shuffle."""
+    wide = np.frombuffer(ids, "<u4")
+    return ids if len(wide) and wide.max() > 0xFFFF else wide.astype("<u2").tobytes()
+
+
+def _widened(ids: Column, count: Column) -> Column:
+    """``count`` ids as 32-bit numbers."""
+
+    def widen(ids: pa.Array, count: pa.Array) -> pa.Array:
+        wide = [x if len(x) == 4 * n else np.frombuffer(x, "<u2").astype("<u4").tobytes() for x, n in zip(ids.to_pylist(), count.to_pylist())]
+        return pa.array(wide, pa.binary())
+
+    return F.arrow_udf(widen, "binary")(ids, count)
+
+
 def _running_start(counts: DataFrame, by: str | None, order: str, amount: str) -> DataFrame:
     """``counts`` with ``before``: the sum of ``amount`` in earlier rows."""
     window = (Window.partitionBy(by) if by else Window.partitionBy()).orderBy(order)
@@ -79,8 +95,10 @@ def pack(documents: DataFrame, tokenizer: str | None = None, with_ids: bool = Tr
     TOKENIZER in the folder TOKENIZER_DIR by default.
     """
     pieces = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pieces(tokenizer), _PIECES), "packing")
-    counts = pieces.groupBy("size", "part").count()
-    demand = dict(sorted(tuple(x) for x in counts.groupBy("size").agg(F.sum("count")).collect()))
+    counts = pieces.groupBy("size", "part").agg(F.count("*").alias("count"), F.sum("length").alias("tokens"))
+    totals = counts.groupBy("size").agg(F.sum("count"), F.sum("tokens")).collect()
+    demand = dict(sorted((size, n) for size, n, _ in totals))
+    mean_length = {size: tokens / n for size, n, tokens in totals}
     sizes = np.array(list(demand), dtype=np.int64)
     chosen, amounts = patterns(sizes, np.array(list(demand.values()), dtype=float), LENGTH // WIDTH)
 
@@ -90,7 +108,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, with_ids: bool = Tr
     for pattern, amount in zip(chosen, np.floor(amounts + 1e-6).astype(int), strict=True):
         own = [(int(size), int(n)) for size, n in zip(sizes, pattern, strict=True) if n]
         amount = min([int(amount), *((demand[size] - taken[size]) // n for size, n in own)])
-        if amount and sum(size * n for size, n in own) >= (1 - MOST_EMPTY) * LENGTH / WIDTH:
+        if amount and sum(mean_length[size] * n for size, n in own) >= (1 - MOST_EMPTY) * LENGTH:
             for size, n in own:
                 slots[size].append((taken[size], sequences, n))
                 taken[size] += amount * n
@@ -109,7 +127,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, with_ids: bool = Tr
                     sequence[own] = base[at] + (rank[own] - first[at]) // each[at]
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("length"), pa.array(sequence)], names=["row", "length", "sequence_id"])
 
-    ranked = pieces.select("row", "length", "size", "part", "rank").join(_running_start(counts, "size", "part", "count"), ["size", "part"])
+    ranked = pieces.select("row", "length", "size", "part", "rank").join(_running_start(counts.drop("tokens"), "size", "part", "count"), ["size", "part"])
     ranked = ranked.select("row", "length", "size", (F.col("rank") + F.col("before")).alias("overall"))
     placed = stored(ranked.mapInArrow(assign, "row long, length long, sequence_id long"), "packing")
     whole = placed.where("sequence_id >= 0").withColumn("offset", F.expr("sum(length) OVER (PARTITION BY sequence_id ORDER BY row) - length"))
@@ -136,6 +154,10 @@ def pack(documents: DataFrame, tokenizer: str | None = None, with_ids: bool = Tr
     cut = stored(rest.where("skip IS NOT NULL"), "packing")
     # Few pieces are cut, as a rule; then the others' ids needn't be shuffled.
     cut = pieces.join(F.broadcast(cut) if cut.count() <= BROADCAST_ROWS else cut, "row")
-    cut = cut.withColumn("ids", F.substring("ids", (4 * F.col("skip") + 1).cast("int"), (4 * F.col("take")).cast("int")))
+    each = F.octet_length("ids") / F.col("length")  # bytes of an id
+    cut = cut.withColumn("ids", F.substring("ids", (each * F.col("skip") + 1).cast("int"), (each * F.col("take")).cast("int")))
+    cut = cut.withColumn("ids", _widened(F.col("ids"), F.col("take")))
     cut = cut.withColumns({"start": F.col("start") + F.col("skip"), "length": F.col("take"), "ids_crc32": F.crc32("ids")})
+    if with_ids:
+        uncut = uncut.withColumn("ids", _widened(F.col("ids"), F.col("length")))
     return uncut.select(*columns).unionByName(cut.select(*columns))
