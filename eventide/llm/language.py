@@ -76,7 +76,7 @@ def language_of(languages: dict[str, bytes]) -> Column:
         out = []
         for text in texts:
             letters = _letters(text.as_py())
-            if not coders or not letters:
+            if not coders or not any(map(str.isalpha, letters)):  # such as ½ or ② are no letters
                 out.append({"lang": UNKNOWN, "score": 0.0, "letters": len(letters)})
                 continue
             data = letters.encode()

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventide.llm.spans import SPANS, Pattern, pattern_spans
+from eventide.llm.spans import SPANS, Pattern, RunPattern, Taken, pattern_spans
 from eventide.llm.trees import BoostedTrees
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -31,40 +31,45 @@ def luhn(digits: str) -> bool:
 
 
 PATTERNS: list[Pattern] = [
-    ("email", re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), lambda m: True),
-    ("ip", re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), lambda m: all(len(x.lstrip("0")) < 4 and int(x[-4:]) <= 255 for x in m[0].split("."))),
+    ("email", RunPattern(r"A-Za-z0-9._%+-", r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), lambda m: True),
+    ("ip", RunPattern("0-9", r"(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), lambda m: all(len(x.lstrip("0")) < 4 and int(x[-4:]) <= 255 for x in m[0].split("."))),
     ("card", re.compile(r"[0-9]([\x20-]?[0-9])+"), lambda m: 14 <= len(_digits(m[0])) <= 19 and luhn(_digits(m[0]))),
     ("phone", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), lambda m: 10 <= len(_digits(m[0])) <= 15),
 ]
 
 #: Generators of further candidates, by the kind that they would be.
 GENERATORS = {
-    "email": re.compile(r"[\w.+-]+\s?(?:@|\(at\)|\[at\])\s?[\w-]+(?:\s?(?:\.|\(dot\)|\[dot\])\s?[\w-]+)+", re.I),
+    "email": re.compile(
+        r"(?<![\w.+-])[\w.+-]+(?:\s?(?:@|\(at\)|\[at\])\s?[\w-]+(?:\s?(?:\.|\(dot\)|\[dot\])\s?[\w-]+)+|\sat\s[\w-]+(?:\sdot\s[\w-]+)*\sdot\s[a-z]{2,4}\b)", re.I
+    ),
     "card": re.compile(r"\b\d{4}(?:[\x20./-]\d{4}){3}\b"),
     "phone": re.compile(r"(?<![\w.])(?:\(\d{2,4}\)|\d{2,5})(?:[\x20./-]\d{2,5}){1,4}(?![\w.])"),
 }
 _CUES = {
     "email": re.compile(r"\b(?:e-?mail|mail|contact|write)\b", re.I),
     "card": re.compile(r"\b(?:card|visa|credit|mastercard|payment)\b", re.I),
-    "phone": re.compile(r"\b(?:phone|tel|telephone|call|mobile|fax|cell)\b", re.I),
-    "other": re.compile(r"\b(?:isbn|order|version|page|pages|serial|invoice|on|from|since|date|room|price|total)\b", re.I),
+    "phone": re.compile(r"\b(?:phone|tel|telephone|call|ring|mobile|fax|cell|whatsapp|my number|reach)\b", re.I),
+    "other": re.compile(r"\b(?:isbn|order|version|page|pages|serial|invoice|on|from|since|date|room|price|total|id|code|model|score|until|between|lot|part)\b", re.I),
 }
 CONTEXT = 24
 
-# Examples for training, all made up: N is any digit, the span stands in <>.
+# Training texts are made up from phrases and formats: N is any digit, A any short name.
+# Every phrase of a row goes with every format of it; 1 marks personal data.
 EXAMPLES = [
-    (1, "call me on <(NNN) NNN-NNNN> tonight"), (1, "phone: <NNN-NNN-NNNN>"), (1, "tel. <0NNN NNN NNNN>, ask for me"),
-    (1, "mobile <NNN NNN NNNN>"), (1, "my fax is <(0NN) NNNN NNNN> today"), (1, "telephone <NNN.NNN.NNNN>"),
-    (1, "write to <ann (at) mailNN (dot) example (dot) org>"), (1, "mail <b.lee [at] example [dot] com> please"),
-    (1, "e-mail: <jo@example . com>"), (1, "contact <kim(at)example.net>"), (1, "mail <übung@example.org>"),
-    (1, "credit card <NNNN NNNN NNNN NNNN> expires"), (1, "my visa <NNNN.NNNN.NNNN.NNNN>"), (1, "payment card <NNNN/NNNN/NNNN/NNNN>"),
-    (0, "on <20NN-NN-NN> it rained"), (0, "from <NN/NN/19NN> until later"), (0, "the years <19NN-20NN> were"),
-    (0, "pages <NNN-NNN> of the book"), (0, "isbn <978-N-NNNN-NNNN>"), (0, "ISBN <NNN-NN-NNNNN-NN-N>"), (0, "order <NNNN-NNNN-NNN> has shipped"),
-    (0, "scores of <NN-NN> and more"), (0, "a total of <NNN NNN NNN> people"), (0, "version <NN.NN.NN>"), (0, "serial <NNNN-NNNN-NNNN-NNNN>"),
-    (0, "the price was <NN NNN> then"), (0, "invoice <NNNN/NNNN/NNN>"), (0, "came at <NN-NN> with <NN NN> others"), (0, "numbers <NNNN NNNN NNNN NNNN> drawn"),
-    (0, "sums <NNN NNN NNNN> and <NNNNN NNNNN> of it"), (0, "look @ <this @ that.then> again"), (0, "meet <us @ noon.Bring> food"),
-    (0, "rows <NN NN NN NN> in it"), (0, "grid <NNN-NNN-NNNN> of the map"), (0, "room <NNN-NNN> upstairs"), (0, "since <NN.NN.20NN> closed"),
+    (1, """call me on {} tonight|phone: {}|tel. {}, ask for me|mobile {}|my number is {}|ring {} after six|my fax is {} today|telephone {}|you can reach A at {}
+        |cell {} or home|for help call {}.|Phone {} (work)|whatsapp {}""",
+     "NNN-NNN-NNNN|(NNN) NNN-NNNN|0NNN NNN NNNN|NNN NNN NNNN|(0NN) NNNN NNNN|NNN.NNN.NNNN|0NN NN NN NN NN|0NNNN NNNNNN|NNNNN NNNNN"),
+    (1, """write to {}|mail {} please|e-mail: {}|contact {}|you find A under {} now|send it to {}, thanks|{} is my address|questions? {}""",
+     "A (at) A (dot) org|A.A [at] A [dot] com|A@A . com|A(at)A.net|A at A dot com|A at A dot co dot uk|übA@A.org|A @ A.de"),
+    (1, "credit card {} expires|my visa {}|payment card {}|card number: {}|paid with mastercard {} today|card {}, valid until May", "NNNN.NNNN.NNNN.NNNN|NNNN/NNNN/NNNN/NNNN"),
+    (0, """on {} it rained|from {} until later|pages {} of the book|order {} has shipped|scores of {} and more|a total of {} people|version {}|the price was {} then
+        |invoice {}|numbers {} drawn|rows {} in it|grid {} of the map|room {} upstairs|since {} closed|part {} of the code|lot {} was sold|model {}|id {}|between {} of them""",
+     """20NN-NN-NN|NN/NN/19NN|19NN-20NN|NNN-NNN|NNNN-NNNN-NNN|NN-NN|NNN NNN NNN|NN.NN.NN|NNNN-NNNN-NNNN-NNNN|NN NNN|NNNN/NNNN/NNN|NNNN NNNN NNNN NNNN|NN NN NN NN
+        |NNN-NNN-NNNN|NN.NN.20NN|978-N-NNNN-NNNN|NNN NNN NNNN"""),
+    (0, "phone {}|call {} of us|my number is {}|tel {} in the list|ring {} times|mobile {}", "NN-NN|NN-NN-NN|20NN-NN-NN|NN NN|NN/NN/19NN|NNN NN"),
+    (0, "look {} again|we {} then|they {} later|nobody {}", "A @ A.Then|looked at A dot A|meet @ noon.Bring"),
 ]
+NAMES = "ann ben.lee kim mail77 example jo sales info my-shop post lena_b studio x9 north".split()
 
 
 def _features(text: str, start: int, end: int, kind: str) -> list[float]:
@@ -80,23 +85,33 @@ def _features(text: str, start: int, end: int, kind: str) -> list[float]:
     ]
 
 
-@functools.cache
-def candidate_model(copies: int = 30, precision: float = 0.99) -> tuple[BoostedTrees, float]:
-    """The trees, and the lowest score from which on held-out examples are right
-    in at least ``precision`` of cases."""
+def _examples(copies: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, labels, and the number of the phrase of every candidate in EXAMPLES."""
     random = np.random.default_rng(5)
-    rows, labels, held = [], [], []
-    for label, example in EXAMPLES:
-        for copy in range(copies):
-            text = re.sub("N", lambda _: str(random.integers(10)), example)
-            for match in re.finditer("<([^>]*)>", text):
-                plain = text[: match.start()] + match[1] + re.sub("[<>]", "", text[match.end() :])
+    fill = {"N": lambda _: str(random.integers(10)), "A": lambda _: NAMES[random.integers(len(NAMES))]}
+    rows, labels, phrases, number = [], [], [], 0
+    for label, texts, formats in EXAMPLES:
+        for text in texts.split("|"):
+            number += 1
+            for form in formats.split("|") * copies:
+                before, after = (re.sub(r"\bA\b", fill["A"], part) for part in text.strip().split("{}"))
+                span = re.sub("N", fill["N"], re.sub("A(?![a-z])", fill["A"], form.strip()))
                 for kind, generator in GENERATORS.items():
-                    if found := generator.search(plain, max(0, match.start())):
-                        rows.append(_features(plain, found.start(), found.end(), kind))
-                        labels.append(label)
-                        held.append(copy % 3 == 0)
-    x, y, out = np.array(rows), np.array(labels, dtype=float), np.array(held)
+                    for found in generator.finditer(before + span + after):
+                        if found.start() < len(before + span) and found.end() > len(before):
+                            rows.append(_features(before + span + after, found.start(), found.end(), kind))
+                            labels.append(label)
+                            phrases.append(number)
+    return np.array(rows), np.array(labels, dtype=float), np.array(phrases)
+
+
+@functools.cache
+def candidate_model(copies: int = 4, precision: float = 0.98, held_out: int = 0) -> tuple[BoostedTrees, float]:
+    """The trees, and the lowest score from which on examples are right in at least
+    ``precision`` of cases. These examples have phrases that the trees never saw: every
+    third, of which ``held_out`` (0 to 2) says where to begin."""
+    x, y, phrase = _examples(copies)
+    out = phrase % 3 == held_out
     trees = BoostedTrees(x[~out], y[~out])
     scores = trees.predict(x[out])
     order = np.argsort(-scores, kind="stable")
@@ -107,23 +122,25 @@ def candidate_model(copies: int = 30, precision: float = 0.99) -> tuple[BoostedT
 
 def _scanner(trees: BoostedTrees, threshold: float):
     def scan(texts: pa.Array) -> pa.Array:
-        out, features, candidates = [], [], []
+        out, taken, features, candidates = [], [], [], []
         for i, text in enumerate(texts):
             text = text.as_py() or ""
             spans = list(pattern_spans(text, PATTERNS))
             out.append(spans)
+            taken.append(Taken(spans))
             for rank, (kind, generator) in enumerate(GENERATORS.items(), len(KINDS)):
                 for match in generator.finditer(text):
                     start, end = match.span()
-                    if not any(s["start"] < end and start < s["end"] for s in spans):
+                    if not taken[i].overlaps(start, end):
                         features.append(_features(text, start, end, kind))
                         candidates.append((i, {"start": start, "rank": rank, "end": end, "kind": f"likely_{kind}", "base": False}))
         if features:
             scores = trees.predict(np.array(features))
             for at in np.argsort(-scores, kind="stable"):  # of overlapping candidates the best stays
                 i, span = candidates[at]
-                if scores[at] >= threshold and not any(s["start"] < span["end"] and span["start"] < s["end"] for s in out[i] if not s["base"]):
+                if scores[at] >= threshold and not taken[i].overlaps(span["start"], span["end"]):
                     out[i].append(span)
+                    taken[i].add(span["start"], span["end"])
         return pa.array(out, pa.list_(pa.struct({"start": pa.int64(), "rank": pa.int32(), "end": pa.int64(), "kind": pa.string(), "base": pa.bool_()})))
 
     return scan
