@@ -37,11 +37,13 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def private_data_redacted(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replaces personal data in texts by its kind, and corrects n_chars."""
+    """Replaces personal data in texts by its kind, and corrects n_chars if there is one."""
     found = docs.withColumn("__spans", private_spans("text"))
     found = found.withColumn("text", redacted(F.col("text"), F.col("__spans")))
-    changed = F.when(F.size("__spans") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return found.withColumn("n_chars", changed).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        changed = F.when(F.size("__spans") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
+        found = found.withColumn("n_chars", changed)
+    return found.select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
