@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ _PIECES = "part int, row long, doc_id long, start long, length long, doc_tokens
 def _pieces(tokenizer: str | None):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-        end = np.array([END_ID], dtype="<u4").tobytes()
+        end, coder = np.array([END_ID], dtype="<u4").tobytes(), zstandard.ZstdCompressor()
         part, row, ranks = TaskContext.get().partitionId(), 0, [0] * (LENGTH // WIDTH + 1)
         names = [x.split()[0] for x in _PIECES.split(", ")]
         types = [pa.int32(), *[pa.int64()] * 6, pa.int32(), pa.int64(), pa.binary()]
@@ -49,7 +50,7 @@ def _pieces(tokenizer: str | None):
                 for at in range(0, len(ids), 4 * LENGTH):
                     own = ids[at : at + 4 * LENGTH]
                     size = -(-len(own) // (4 * WIDTH))
-                    out.append((part, (part << 36) + row, doc_id, at // 4, len(own) // 4, len(ids) // 4, zlib.crc32(own), size, ranks[size], _narrow(own)))
+                    out.append((part, (part << 36) + row, doc_id, at // 4, len(own) // 4, len(ids) // 4, zlib.crc32(own), size, ranks[size], _small(own, coder)))
                     ranks[size] += 1
                     row += 1
                 if len(out) >= 1000:
@@ -61,20 +62,24 @@ def _pieces(tokenizer: str | None):
     return split
 
 
-def _narrow(ids: bytes) -> bytes:
-    """Ids as 16-bit numbers if they all fit; half the size to store and shuffle."""
+def _small(ids: bytes, coder: zstandard.ZstdCompressor) -> bytes:
+    """Ids compressed, as 16-bit numbers if they all fit: they are stored and shuffled so."""
     wide = np.frombuffer(ids, "<u4")
-    return ids if len(wide) and wide.max() > 0xFFFF else wide.astype("<u2").tobytes()
+    return coder.compress(ids if wide.max() > 0xFFFF else wide.astype("<u2").tobytes())
 
 
-def _widened(ids: Column, count: Column) -> Column:
-    """``count`` ids as 32-bit numbers."""
+def _ids(small: Column, length: Column, skip: Column, take: Column) -> Column:
+    """From a piece of ``length`` ids the ``take`` after the first ``skip``, as 32-bit numbers."""
 
-    def widen(ids: pa.Array, count: pa.Array) -> pa.Array:
-        wide = [x if len(x) == 4 * n else np.frombuffer(x, "<u2").astype("<u4").tobytes() for x, n in zip(ids.to_pylist(), count.to_pylist())]
-        return pa.array(wide, pa.binary())
+    def unpack(small: pa.Array, length: pa.Array, skip: pa.Array, take: pa.Array) -> pa.Array:
+        coder, out = zstandard.ZstdDecompressor(), []
+        for data, n, at, count in zip(*(column.to_pylist() for column in (small, length, skip, take))):
+            ids = coder.decompress(data)
+            ids = np.frombuffer(ids, "<u4" if len(ids) == 4 * n else "<u2")
+            out.append(ids[at : at + count].astype("<u4").tobytes())
+        return pa.array(out, pa.binary())
 
-    return F.arrow_udf(widen, "binary")(ids, count)
+    return F.arrow_udf(unpack, "binary")(small, length, skip, take)
 
 
 def _running_start(counts: DataFrame, by: str | None, order: str, amount: str) -> DataFrame:
@@ -154,10 +159,8 @@ def pack(documents: DataFrame, tokenizer: str | None = None, with_ids: bool = Tr
     cut = stored(rest.where("skip IS NOT NULL"), "packing")
     # Few pieces are cut, as a rule; then the others' ids needn't be shuffled.
     cut = pieces.join(F.broadcast(cut) if cut.count() <= BROADCAST_ROWS else cut, "row")
-    each = F.octet_length("ids") / F.col("length")  # bytes of an id
-    cut = cut.withColumn("ids", F.substring("ids", (each * F.col("skip") + 1).cast("int"), (each * F.col("take")).cast("int")))
-    cut = cut.withColumn("ids", _widened(F.col("ids"), F.col("take")))
+    cut = cut.withColumn("ids", _ids(F.col("ids"), F.col("length"), F.col("skip"), F.col("take")))
     cut = cut.withColumns({"start": F.col("start") + F.col("skip"), "length": F.col("take"), "ids_crc32": F.crc32("ids")})
     if with_ids:
-        uncut = uncut.withColumn("ids", _widened(F.col("ids"), F.col("length")))
+        uncut = uncut.withColumn("ids", _ids(F.col("ids"), F.col("length"), F.lit(0), F.col("length")))
     return uncut.select(*columns).unionByName(cut.select(*columns))
