@@ -2,10 +2,9 @@
 
 Orders are deduplicated by ``order_id`` in the state store (unbounded, so a
 copy arriving at any later time is still recognised). Aggregates run in update
-mode and each micro-batch is merged into a versioned table by ``foreachBatch``:
-version ``v=<batch_id>`` is the previous version with the batch's rows
-replaced, so replaying a batch rewrites the same version and never counts
-anything twice.
+mode. The board stores what each micro-batch changes. The category totals, a few
+rows a day, are a versioned table: ``v=<batch_id>`` is the previous version with the
+batch's rows replaced. Replaying a batch rewrites the same rows either way.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from eventide.functions.time import duration_micros
 from eventide.operators import sales as board
 from eventide.sources.orders import SHOP_ORDERS_SCHEMA, with_order_time
+from eventide.streaming.changes import all_rows, newest, period_of, rows_before, write_changes
 from eventide.streaming.common import read_stream, run
 
 DAY_US = 86_400_000_000
@@ -81,54 +81,50 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return latest_version(spark, table_dir)
 
 
-def _latest_us(intervals: DataFrame) -> int:
-    return intervals.agg(F.max(F.unix_micros("last_ts"))).first()[0]
+INTERVALS = "day_start TIMESTAMP, category STRING, k LONG, amount DECIMAL(38,2), last_ts TIMESTAMP"
+BOARD = "day_start TIMESTAMP, as_of TIMESTAMP, total_amount DECIMAL(38,2), top_categories ARRAY<STRING>, top_amounts ARRAY<DECIMAL(38,2)>"
 
 
 def sales_board_stream(
     spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-    every: str = "5s", delay: str = "5 seconds", max_files: int | None = None, trigger: dict | None = None,
+    every: str = "5s", max_files: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """The live board over a stream of orders.
-
-    Interval sums per (day, category, snapshot index) are kept in update mode
-    and merged into ``<table_dir>/intervals``. After each batch the board is
-    rebuilt from the intervals (bounded by categories x snapshots per day) for the
-    days that the batch touched and those not yet published to their end, and
-    stored in ``<table_dir>/board``. It holds the snapshots up to the latest order
-    time of all batches minus ``delay``. Orders that come later than that still
-    count, and correct the snapshots that are out.
+    """The live board over a stream of orders, for :func:`read_board`.
+
+    Sums per day, category and ``every`` are kept in update mode; each batch stores
+    those that it changes in ``<table_dir>/intervals``. Of the days that it touches,
+    and no others, it reads all sums and writes the snapshots to ``<table_dir>/board``
+    anew. So late orders correct every later snapshot of their day.
     """
     e = duration_micros(every)
     orders = counted_order_stream(read_stream(spark, source, SHOP_ORDERS_SCHEMA, max_files=max_files))
     k = F.floor((F.unix_micros("ts") - F.unix_micros("day_start")) / e) + 1
     intervals = (
         orders.groupBy("day_start", "category", k.alias("k"))
-        .agg(F.sum("amount").alias("amount"), F.max("ts").alias("last_ts"))
+        .agg(F.sum("amount").cast(board.MONEY).alias("amount"), F.max("ts").alias("last_ts"))
     )
-    delay_us = duration_micros(delay.replace(" seconds", "s").replace(" second", "s"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Batches that only advance the watermark change no interval sums.
-        if batch.isEmpty():
-            return
-        s = batch.sparkSession
-        batch = batch.persist()
-        before = latest_version(s, f"{table_dir}/intervals", before=batch_id)
-        out_before = _latest_us(before) - delay_us if before is not None else 0
-        upsert_version(s, batch, f"{table_dir}/intervals", ["day_start", "category", "k"], batch_id)
-        current = latest_version(s, f"{table_dir}/intervals")
-        open_days = current.where(F.unix_micros("day_start") + DAY_US > out_before).select("day_start")
-        days = batch.select("day_start").union(open_days).distinct()
-        ts_rows = current.join(days, "day_start").select(
-            "category", "amount",
-            F.timestamp_micros(F.unix_micros("day_start") + (F.col("k") - 1) * F.lit(e)).alias("ts"),
-        )
-        board_rows = board.dashboard(board.category_sales(ts_rows, every), 3)
-        board_rows = board_rows.where(F.unix_micros("as_of") <= _latest_us(current) - delay_us)
-        old = latest_version(s, f"{table_dir}/board", before=batch_id)
-        merged = board_rows if old is None else old.join(days, "day_start", "left_anti").unionByName(board_rows)
-        merged.write.mode("overwrite").parquet(f"{table_dir}/board/v={batch_id}")
-        batch.unpersist()
+        s, keys = batch.sparkSession, ["day_start", "category", "k"]
+        changed = batch.withColumn("period", period_of(F.col("day_start"), DAY_US // 1_000_000)).persist()
+        write_changes(changed, f"{table_dir}/intervals", batch_id)
+        known = rows_before(s, f"{table_dir}/intervals", INTERVALS, batch_id + 1, changed)
+        sums = newest(known, keys).withColumn("ts", F.timestamp_micros(F.unix_micros("day_start") + (F.col("k") - 1) * F.lit(e)))
+        snapshots = board.dashboard(board.category_sales(sums.select("ts", "category", "amount"), every), 3)
+        write_changes(snapshots.withColumn("period", period_of(F.col("day_start"), DAY_US // 1_000_000)), f"{table_dir}/board", batch_id)
+        changed.unpersist()
 
     return run(intervals.writeStream.outputMode("update").foreachBatch(merge), checkpoint_dir, trigger)
+
+
+def read_board(spark: SparkSession, table_dir: str, delay: str = "5s", ended: bool = False) -> DataFrame:
+    """Snapshots up to ``delay`` before the latest order, with all late orders so far; when
+    the feed has ``ended``, those of the rest of its days too."""
+    snapshots = all_rows(spark, f"{table_dir}/board", BOARD)
+    # A day's newest batch holds all of its snapshots.
+    latest = snapshots.groupBy("period").agg(F.max("batch_id").alias("batch_id"))
+    snapshots = snapshots.join(latest, ["period", "batch_id"]).drop("period", "batch_id")
+    if not ended:
+        last = all_rows(spark, f"{table_dir}/intervals", INTERVALS).agg(F.max(F.unix_micros("last_ts"))).first()[0] or 0
+        snapshots = snapshots.where(F.unix_micros("as_of") <= last - duration_micros(delay))
+    return snapshots

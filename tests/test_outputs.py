@@ -1,12 +1,14 @@
 """Stored outputs of jobs, the live sales board over late orders, and Kafka options."""
 
+from pyspark.sql import functions as F
+
 from eventide.operators import partitioning
 from eventide.operators.sales import category_sales, dashboard
 from eventide.plans import applog, feeds, market
 from eventide.sources.keyed_lines import parse_keyed_lines
 from eventide.sources.orders import SHOP_ORDERS_SCHEMA
 from eventide.streaming import kafka
-from eventide.streaming.sales import counted_order_stream, read_latest, sales_board_stream
+from eventide.streaming.sales import counted_order_stream, read_board, sales_board_stream
 
 
 def test_late_orders_keep_the_board_whole(spark, tmp_path):
@@ -17,13 +19,27 @@ def test_late_orders_keep_the_board_whole(spark, tmp_path):
         rows += new
         spark.createDataFrame(new, SHOP_ORDERS_SCHEMA).write.parquet(str(source / f"b{i}"))
         sales_board_stream(spark, str(source / "*"), str(tmp_path / "out"), str(tmp_path / "checkpoint"), every="600s")
-        found = {(r.as_of, r.total_amount) for r in read_latest(spark, str(tmp_path / "out/board")).collect()}
+        found = {(r.as_of, r.total_amount) for r in read_board(spark, str(tmp_path / "out")).collect()}
         orders = counted_order_stream(spark.createDataFrame(rows, SHOP_ORDERS_SCHEMA))
         latest = orders.selectExpr("max(unix_micros(ts)) - 5000000").first()[0]
         want = dashboard(category_sales(orders, "600s")).where(f"unix_micros(as_of) <= {latest}")
         assert found == {(r.as_of, r.total_amount) for r in want.collect()} and len(found) >= 23
 
 
+def test_board_writes_only_the_days_it_touches(spark, tmp_path):
+    days = ["2026-04-01", "2026-04-02", "2026-04-03", "2026-04-02"]
+    for i, day in enumerate(days):
+        order = [(f"o{i}", 1, 10.0, f"{day} 12:00:00:000", "food")]
+        spark.createDataFrame(order, SHOP_ORDERS_SCHEMA).write.parquet(str(tmp_path / f"in/b{i}"))
+        sales_board_stream(spark, str(tmp_path / "in/*"), str(tmp_path / "out"), str(tmp_path / "checkpoint"), every="3600s")
+    for table in ("board", "intervals"):
+        written = spark.read.parquet(str(tmp_path / "out" / table)).groupBy("batch_id").agg(F.collect_set("period")).collect()
+        first = min(p[0] for _, p in written)
+        assert sorted((b, [x - first for x in p]) for b, p in written) == [(0, [0]), (1, [1]), (2, [2]), (3, [1])]
+    last = read_board(spark, str(tmp_path / "out"), ended=True).groupBy("day_start").agg(F.max("total_amount").alias("total"))
+    assert [float(r.total) for r in last.orderBy("day_start").collect()] == [10.0, 20.0, 10.0]
+
+
 def test_outputs_of_split_ticks(spark, data_root, tmp_path):
     routes = market.split_by_volume(spark, f"{data_root}/sf0.001", str(tmp_path))
     large, main = spark.read.parquet(f"{tmp_path}/large"), spark.read.parquet(f"{tmp_path}/main")
