@@ -29,6 +29,8 @@ from eventide.session import new_run_dir
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 #: Bytes of records that one range read fetches, about.
 RANGE_BYTES = 4 << 20
+#: Bytes of records that one task reads, about.
+TASK_BYTES = 16 << 20
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
 
@@ -184,6 +186,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """All records of the archives whose URIs are in column ``path``: page_id, url,
     payload_bytes, payload_digest, record_type, refers_to and payload (null for
     revisits). Payloads are checked against their digest; a damaged one raises."""
-    runs = archives.select("path").mapInArrow(_ranges, "path string, offset long, length long")
-    runs = runs.repartition(F.xxhash64("path", "offset"))
+    runs = stored(archives.select("path").mapInArrow(_ranges, "path string, offset long, length long"), "archives/runs")
+    # A run's row is tiny next to what it makes a task read, so Spark can't size the tasks itself.
+    total = runs.agg(F.sum("length")).first()[0] or 0
+    runs = runs.repartition(-(-total // TASK_BYTES) or 1, F.xxhash64("path", "offset"))
     return runs.mapInArrow(_records, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")

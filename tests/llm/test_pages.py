@@ -8,6 +8,7 @@ import zipfile
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.llm import archives
 from eventide.llm.page_text import main_text
@@ -26,6 +27,15 @@ def test_archives_return_what_was_written(spark):
     assert archives.read_archives(archives.write_archives(pages.limit(0))).count() == 0
 
 
+def test_records_are_read_by_many_tasks(spark, monkeypatch):
+    pages = spark.range(300).selectExpr("id AS page_id", "'u' AS url", "repeat(sha2(CAST(id AS STRING), 256), 9) AS html").repartition(6)
+    paths = archives.write_archives(pages)
+    monkeypatch.setattr(archives, "TASK_BYTES", 1_000)
+    records = archives.read_archives(paths)
+    tasks = records.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 300
+
+
 @pytest.mark.parametrize("streamed", [False, True])
 def test_directory_of_zip_files(streamed):
     class Stream(io.RawIOBase):
