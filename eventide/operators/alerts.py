@@ -84,7 +84,7 @@ class GroupMachine:
 
 
 class _RisingAlert(GroupMachine):
-    """Row layout: symbol, run, seq, ts_us, clock_us, rises (null: no earlier price)."""
+    """Row layout: symbol, run, seq, ts_us, clock_us, rises."""
 
     def __init__(self, interval_us: int):
         self.interval_us = interval_us
@@ -96,8 +96,6 @@ class _RisingAlert(GroupMachine):
         if self.pending is not None and clock_us > self.pending:
             out.append((self.key[0], self.pending))
             self.pending = None
-        if rises is None:
-            return out
         if not rises:
             self.pending = None
         elif self.pending is None:
@@ -109,13 +107,15 @@ class _RisingAlert(GroupMachine):
 
 
 def price_runs(clocked: DataFrame) -> DataFrame:
-    """Ticks with ``rises`` (price at or above the symbol's previous one) and ``run``,
-    the number of the symbol's earlier falls: a run ends with the tick that falls."""
-    moves = running_by_key(clocked, ["symbol"], ["seq"], [previous("_before", F.col("price"))])
-    moves = moves.select("symbol", "seq", "ts_us", "clock_us", (F.col("price") >= F.col("_before")).alias("rises"))
+    """Ticks with ``rises`` (price at or above the symbol's previous one), ``before_us`` (that
+    one's time) and ``run``, the number of the symbol's earlier falls: a run ends with
+    the tick that falls."""
+    before = [previous("_before", F.col("price")), previous("before_us", F.col("ts_us"))]
+    moves = running_by_key(clocked, ["symbol"], ["seq"], before)
+    moves = moves.withColumn("rises", F.col("price") >= F.col("_before")).drop("price", "_before")
     fall = F.when(~F.col("rises"), 1).otherwise(0).cast("long")
     runs = running_by_key(moves, ["symbol"], ["seq"], [running_sum("run", fall, inclusive=False)])
-    return runs.select("symbol", F.coalesce("run", F.lit(0)).alias("run"), "seq", "ts_us", "clock_us", "rises")
+    return runs.withColumn("run", F.coalesce("run", F.lit(0)))
 
 
 def rising_alert(ticks: DataFrame, interval: str = "3s") -> DataFrame:
@@ -133,13 +133,21 @@ def clocked_alerts(clocked: DataFrame, interval: str = "3s") -> DataFrame:
     its price; a fall cancels the pending timer; firing disarms it.
 
     No timer outlives a fall, so the ticks between two falls are a group of their
-    own. Only groups in which the first timer fires reach the state machine.
+    own. A timer fires where the clock moves on, or right after a late tick armed it, and
+    the tick that finds it fired arms the next one. So of the ticks that find the
+    clock at one time only the first matters, and those that follow late ones. No
+    others reach the state machine, however many a group has, and none of a group in
+    which the first timer doesn't fire.
     """
     us = duration_micros(interval)
+    after_late = F.when(F.col("before_us") + us < F.col("clock_us"), F.col("seq"))
+    steps = price_runs(clocked).where("rises IS NOT NULL").groupBy("symbol", "run", "clock_us", "rises", after_late.alias("_late")).agg(
+        F.min_by("ts_us", "seq").alias("ts_us"), F.min("seq").alias("seq")
+    )
     run = Window.partitionBy("symbol", "run")
-    runs = price_runs(clocked).withColumn("_armed", F.min_by("ts_us", F.when(F.col("rises"), F.col("seq"))).over(run))
-    runs = runs.withColumn("_fires", (F.max("clock_us").over(run) > F.col("_armed") + us) | F.bool_and(F.coalesce("rises", F.lit(True))).over(run))
-    firing = runs.where(F.col("_armed").isNotNull() & F.col("_fires")).drop("_armed", "_fires")
+    steps = steps.withColumn("_armed", F.min_by("ts_us", F.when(F.col("rises"), F.col("seq"))).over(run))
+    steps = steps.withColumn("_fires", (F.max("clock_us").over(run) > F.col("_armed") + us) | F.bool_and("rises").over(run))
+    firing = steps.where(F.col("_armed").isNotNull() & F.col("_fires")).select("symbol", "run", "seq", "ts_us", "clock_us", "rises")
     alerts = scan_sorted_groups(firing, ["symbol", "run"], ["seq"], lambda: _RisingAlert(us), "symbol string, alert_us long")
     return alerts.select("symbol", F.timestamp_micros("alert_us").alias("alert_ts"))
 

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators import alerts
 from eventide.plans import market
 
 
@@ -80,3 +81,16 @@ def test_drop_panes_match_replay(spark, data_root, scale):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g[:4] == w[:4] and g[4] == pytest.approx(w[4])
+
+
+def test_a_price_that_never_falls_reaches_the_machine_once_a_second(spark, monkeypatch):
+    """100,000 made-up ticks in 50 seconds, a few of them late."""
+    rows = spark.range(100_000).selectExpr("id AS seq", "'A' AS symbol", "id / 1000 AS price")
+    late = F.when(F.col("seq") % 9_973 == 0, 8).otherwise(0)
+    ticks = rows.withColumn("ts", F.timestamp_seconds(1_772_000_000 + F.floor(F.col("seq") / 2_000) - late))
+    seen, scan = [], alerts.scan_sorted_groups
+    monkeypatch.setattr(alerts, "scan_sorted_groups", lambda df, *rest: (seen.append(df.count()), scan(df, *rest))[1])
+    got = sorted(r.us for r in alerts.rising_alert(ticks).select(F.unix_micros("alert_ts").alias("us")).collect())
+    pdf = ticks.select("seq", "symbol", F.unix_micros("ts").alias("us"), "price").toPandas().sort_values("seq")
+    assert got == [us for _, us in replay_rising(pdf)]
+    assert seen[0] < 100
