@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_micros
-from eventide.operators.scan import running_by_key, running_max
+from eventide.operators.scan import running_by_key, running_max, span_bucket
 from eventide.operators.windows import with_window
 
 
@@ -165,3 +165,19 @@ def early_firing_sum(
         F.timestamp_micros(F.unix_micros("window_start") + F.col("_k") * F.lit(e)).alias("as_of"),
         "value_sum",
     )
+
+
+def delay_report(rows: DataFrame, delays: list[int]) -> DataFrame:
+    """How many rows of each ``feed`` come too late if so many seconds of disorder are allowed.
+
+    ``rows`` has ``feed, seq, at, per_second``: ``at`` counts units of which a second has
+    ``per_second``. A row is late if it is earlier than the greatest time among rows
+    with a smaller ``seq``, minus the delay.
+    """
+    # Rows with the same seq are read by time, so that none of them makes another late.
+    before = running_max("_before", F.col("at"), inclusive=False)
+    seen = running_by_key(rows, ["feed"], ["seq", "at"], [before], span_bucket("seq"))
+    late = [F.count_if(F.col("at") < F.try_subtract("_before", s * F.col("per_second"))).alias(f"_{s}") for s in delays]
+    counts = seen.groupBy("feed").agg(F.count(F.lit(1)).alias("row_count"), *late)
+    by_delay = [F.struct(F.lit(s).alias("delay_seconds"), "row_count", F.col(f"_{s}").alias("late_rows")) for s in delays]
+    return counts.select("feed", F.inline(F.array(*by_delay)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import epoch_window_start, local_date
+from eventide.operators.asof import latest_at
 from eventide.operators.scan import running_by_key, running_min
 from eventide.operators.windows import with_window
 
@@ -148,3 +149,24 @@ def daily_players(parsed: DataFrame, user_field: int = 7, server_field: int = 8,
         (-F.col("_peak.n")).alias("peak_players"),
         F.col("_peak.hour").alias("peak_hour"),
     )
+
+
+def player_sources(parsed: DataFrame) -> DataFrame:
+    """For each player the first heartbeat, and the last click from the same address at or
+    before it; its columns are null if there is none. Repeated lines change nothing.
+
+    Clicks are looked up once per address and time, however many players share them.
+    """
+    field = lambda i, name: F.get("fields", i).alias(name)
+    timed = parsed.where(F.col("ts").isNotNull())
+    beats = timed.where((F.col("event_type") == "alive") & (F.get("fields", 7) != "") & (F.get("fields", 12) != ""))
+    first = F.min(F.struct("ts", "file_name", "line_no", field(8, "server_id"), field(12, "ip"))).alias("_first")
+    players = beats.groupBy(field(7, "user_id")).agg(first).select("user_id", "_first.ts", "_first.server_id", "_first.ip")
+
+    clicks = timed.where((F.col("event_type") == "click") & (F.get("fields", 8) != ""))
+    click = F.struct("file_name", "line_no", F.col("ts").alias("clicked_at"), field(2, "channel"), field(4, "cookie_id"), field(5, "url"))
+    clicks = clicks.select(field(8, "ip"), "ts", click.alias("_click")).groupBy("ip", "ts").agg(F.max("_click").alias("_click"))
+    found = latest_at(players.select("ip", "ts").distinct(), clicks, "ip", "_click")
+    return players.join(found, ["ip", "ts"]).select(
+        "user_id", F.col("ts").alias("first_seen"), "server_id", "ip", *[f"_click.{c}" for c in ("clicked_at", "channel", "cookie_id", "url")]
+    )

@@ -91,3 +91,8 @@ def route_by_key_class(spark: SparkSession, data_dir: str, out_dir: str | None =
     routed = partitioning.route_by_key_class(rows, "key", ["file_name", "line_no"], n)
     write_table(routed, f"{root}/lines", ["bucket"])
     return routed
+
+
+def new_player_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advertising click that brought each new player."""
+    return logs.player_sources(parsed(spark, data_dir))

@@ -102,7 +102,18 @@ SELECT server_id, day, count(DISTINCT user_id) AS active_players,
 FROM b JOIN f USING (user_id) JOIN top USING (server_id, day) GROUP BY server_id, day
 """
 
+NEW_PLAYER_SOURCES_SQL = PARSED_LOG + """
+, h AS (SELECT fields[8] AS user_id, ts AS first_seen, fields[9] AS server_id, fields[13] AS ip FROM parsed
+        WHERE event_type = 'alive' AND ts IS NOT NULL AND fields[8] <> '' AND fields[13] <> ''
+        QUALIFY row_number() OVER (PARTITION BY fields[8] ORDER BY ts, file_name, line_no) = 1),
+c AS (SELECT fields[9] AS ip, ts AS clicked_at, fields[3] AS channel, fields[5] AS cookie_id, fields[6] AS url FROM parsed
+      WHERE event_type = 'click' AND ts IS NOT NULL AND fields[9] <> ''
+      QUALIFY row_number() OVER (PARTITION BY fields[9], ts ORDER BY file_name DESC, line_no DESC) = 1)
+SELECT h.*, c.clicked_at, c.channel, c.cookie_id, c.url FROM h ASOF LEFT JOIN c ON h.ip = c.ip AND h.first_seen >= c.clicked_at
+"""
+
 CASES = {
+    "new_player_sources": ("new_player_sources", NEW_PLAYER_SOURCES_SQL),
     "server_daily_players": ("server_daily_players", SERVER_DAILY_PLAYERS_SQL),
     "parse_event_log": ("parse_event_log", PARSE_EVENT_LOG_SQL),
     "alive_events": ("alive_events", ALIVE_EVENTS_SQL),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from eventide.operators import joins, lateness, windows
 from eventide.plans.io import output_dir, read_route, table_path, write_routed
-from eventide.sources import parse_keyed_lines, read_keyed_lines
-from eventide.sources.keyed_lines import checked_lines, checked_plain_lines
+from eventide.sources import parse_keyed_lines, read_behaviors, read_keyed_lines, read_ticks
+from eventide.sources.keyed_lines import checked_lines, checked_plain_lines, stored_millis
+from eventide.sources.ticks import checked_ticks
 
 KEYED_COLUMNS = ["channel", "seq", "arrived_ms", "key", "ts", "value"]
 
@@ -90,3 +91,14 @@ def arrival_window_join(spark: SparkSession, raw: DataFrame, out_dir: str | None
     write_routed(rows.withColumn("route", F.when(valid, "typed").otherwise("quarantine")), f"{root}/lines")
     typed = read_route(spark, f"{root}/lines", "typed", ["channel", "seq", "key", F.timestamp_millis("arrived_ms").alias("ts"), "value"])
     return joins.window_join(_side(typed, "left"), _side(typed, "right"), "key", size)
+
+
+def watermark_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each feed that would come too late under a watermark delay of 0, 5 and 60
+    seconds, to choose the delay of a live job."""
+    ticks = checked_ticks(read_ticks(spark, table_path(data_dir, "ticks"))).select("seq", F.unix_seconds("_ts").alias("at"))
+    actions = read_behaviors(spark, table_path(data_dir, "behaviors")).select("seq", F.col("ts").alias("at"))
+    keyed = read_keyed_lines(spark, table_path(data_dir, "keyed_lines")).select("seq", stored_millis(F.col("line")).alias("at"))
+    feeds = [("ticks", ticks, 1), ("behaviors", actions, 1), ("keyed_lines", keyed, 1000)]
+    rows = [df.select(F.lit(name).alias("feed"), "seq", "at", F.lit(unit).alias("per_second")) for name, df, unit in feeds]
+    return lateness.delay_report(rows[0].unionByName(rows[1]).unionByName(rows[2]).where("at IS NOT NULL"), [0, 5, 60])

@@ -85,7 +85,22 @@ SELECT key, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + k *
 FROM i
 """
 
+WATERMARK_DELAY_REPORT_SQL = """
+WITH f AS (SELECT seq, string_split(line, ' ') AS p FROM keyed_lines),
+r AS (
+  SELECT 'ticks' AS feed, seq, epoch_ms(try_strptime(trade_date || trade_time, '%Y%m%d%H%M%S'))::HUGEINT AS ms FROM ticks
+  WHERE regexp_full_match(trade_date, '[0-9]{8}') AND regexp_full_match(trade_time, '[0-9]{6}')
+  UNION ALL SELECT 'behaviors', seq, ts::HUGEINT * 1000 FROM behaviors
+  UNION ALL SELECT 'keyed_lines', seq, TRY_CAST(p[2] AS BIGINT)::HUGEINT FROM f
+  WHERE len(p) = 3 AND regexp_full_match(p[2], '[0-9]+') AND regexp_full_match(p[3], '[0-9]+') AND TRY_CAST(p[3] AS INTEGER) IS NOT NULL),
+m AS (SELECT *, max(ms) OVER (PARTITION BY feed ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM r WHERE ms IS NOT NULL)
+SELECT feed, d AS delay_seconds, count(*) AS row_count, count(*) FILTER (WHERE ms < before - d * 1000) AS late_rows
+FROM m, (VALUES (0), (5), (60)) AS t(d) GROUP BY ALL
+"""
+
 CASES = {
+    "watermark_delay_report": ("watermark_delay_report", WATERMARK_DELAY_REPORT_SQL),
     "parse_keyed_lines": ("parse_keyed_lines_job", PARSE_KEYED_LINES_SQL),
     "window_join": ("window_join", WINDOW_JOIN_SQL),
     "interval_join": ("interval_join", INTERVAL_JOIN_SQL),

@@ -224,3 +224,14 @@ def window_recent_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-day price bars per symbol, restated every hour."""
     return windows.sliding_bars(ticks(spark, data_dir))
+
+
+def sentiment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's sentiment over time from both feeds; the intraday feed goes first."""
+    daily, intraday = (_statuses(spark, data_dir, t) for t in ("sentiments", "intraday_sentiments"))
+    return reports.status_history(daily.withColumn("priority", F.lit(0)).unionByName(intraday.withColumn("priority", F.lit(1))))
+
+
+def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which symbols move together from minute to minute."""
+    return reports.return_correlations(ticks(spark, data_dir))

@@ -242,3 +242,25 @@ SELECT symbol, start AS window_start, start + INTERVAL 12 HOUR AS window_end, ar
        min(price) AS low, arg_max(price, seq) AS close, sum(volume::BIGINT) AS volume, count(*) AS tick_count
 FROM h GROUP BY symbol, start
 """
+
+SENTIMENT_HISTORY_SQL = """
+WITH a AS (SELECT symbol, ts_ms, status, 0 AS priority, seq FROM sentiments
+           UNION ALL SELECT symbol, ts_ms, status, 1, seq FROM intraday_sentiments),
+c AS (SELECT * FROM a WHERE status IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY symbol, ts_ms ORDER BY priority DESC, seq DESC) = 1),
+d AS (SELECT *, coalesce(status <> lag(status) OVER (PARTITION BY symbol ORDER BY ts_ms), true) AS fresh FROM c),
+p AS (SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY symbol ORDER BY ts_ms ROWS UNBOUNDED PRECEDING) AS period FROM d),
+g AS (SELECT symbol, period, min(ts_ms) AS since, any_value(status) AS status, count(*) AS reports FROM p GROUP BY ALL)
+SELECT symbol, make_timestamp(since * 1000) AS valid_from,
+       make_timestamp(1000 * lead(since) OVER (PARTITION BY symbol ORDER BY since)) AS valid_to, status, reports
+FROM g
+"""
+
+PRICE_CORRELATIONS_SQL = VALID_TICKS + """
+, c AS (SELECT symbol, epoch_us(ts) // 60000000 AS minute, arg_max(price, seq) AS close FROM valid GROUP BY ALL),
+r AS (SELECT c.symbol, c.minute, c.close / b.close - 1 AS change
+      FROM c JOIN c AS b ON b.symbol = c.symbol AND b.minute = c.minute - 1 WHERE b.close > 0)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS minutes,
+       CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM r AS a JOIN r AS b ON a.minute = b.minute AND a.symbol < b.symbol GROUP BY ALL HAVING count(*) >= 10
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import all_digits
@@ -53,6 +53,14 @@ def checked_lines(raw: DataFrame, sep: str = " ") -> DataFrame:
     )
 
 
+def stored_millis(line: Column) -> Column:
+    """``epoch_ms`` as a number, also where it is beyond timestamps; null if the line is invalid."""
+    parts = F.split(line, " ", -1)
+    ms, value = F.get(parts, 1), F.get(parts, 2)
+    sound = (F.size(parts) == 3) & all_digits(ms) & all_digits(value) & value.try_cast("int").isNotNull()
+    return F.when(sound, ms.try_cast("bigint"))
+
+
 def parse_keyed_lines(raw: DataFrame, sep: str = " ") -> tuple[DataFrame, DataFrame]:
     """``(valid, quarantine)``; valid is ``channel, seq, arrived_ms, key, ts, value``."""
     checked = checked_lines(raw, sep)

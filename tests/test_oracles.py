@@ -38,6 +38,8 @@ CASES = {
     "vwap_by_sentiment_window": (market.vwap_by_sentiment_window, market_sql.VWAP_BY_SENTIMENT_WINDOW_SQL),
     "sentiment_price_reaction": (market.sentiment_price_reaction, market_sql.SENTIMENT_PRICE_REACTION_SQL),
     "sliding_price_bars": (market.sliding_price_bars, market_sql.SLIDING_PRICE_BARS_SQL),
+    "sentiment_history": (market.sentiment_history, market_sql.SENTIMENT_HISTORY_SQL),
+    "price_correlations": (market.price_correlations, market_sql.PRICE_CORRELATIONS_SQL),
     "daily_market_report": (market.daily_market_report, market_sql.DAILY_MARKET_REPORT_SQL),
 }
 
