@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators import behavior, partitioning, sessions
+from eventide.operators import baskets, behavior, partitioning, sessions
 from eventide.plans.io import output_dir, table_path, write_and_read, write_table
 from eventide.sources import read_behaviors, read_patterns, typed_behaviors
 
@@ -70,3 +70,11 @@ def sessions_by_action_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions in which two hours may pass after something went into the cart or
     favourites, and half an hour after anything else."""
     return sessions.sessions_by_action(_actions(spark, data_dir), {"cart": 7200, "fav": 7200})
+
+
+def items_wanted_together(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pairs of items that the same shoppers want, for bundles. Wants are stored first, as
+    several steps read them."""
+    root = output_dir(spark, "items_wanted_together", out_dir)
+    wants = baskets.sized_wants(baskets.wanted_items(_actions(spark, data_dir)))
+    return baskets.wanted_together(write_and_read(spark, wants, f"{root}/wants"))

@@ -78,7 +78,16 @@ SELECT user_id, make_timestamp(min(ts) * 1000000) AS session_start, make_timesta
 FROM s GROUP BY user_id, sid
 """
 
+ITEMS_WANTED_TOGETHER_SQL = """
+WITH w AS (SELECT DISTINCT user_id, item_id FROM behaviors WHERE behavior IN ('cart', 'fav', 'buy')),
+n AS (SELECT *, count(*) OVER (PARTITION BY item_id) AS shoppers FROM w)
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS shoppers, any_value(a.shoppers) AS shoppers_a,
+       any_value(b.shoppers) AS shoppers_b
+FROM n AS a JOIN n AS b ON a.user_id = b.user_id AND a.item_id < b.item_id GROUP BY a.item_id, b.item_id HAVING count(*) > 1
+"""
+
 CASES = {
+    "items_wanted_together": ("items_wanted_together", ITEMS_WANTED_TOGETHER_SQL),
     "sessions_by_action_gap": ("sessions_by_action_gap", SESSIONS_BY_ACTION_GAP_SQL),
     "ingest_behaviors": ("ingest_behaviors", INGEST_BEHAVIORS_SQL),
     "running_behavior_count": ("running_behavior_count", RUNNING_BEHAVIOR_COUNT_SQL),
