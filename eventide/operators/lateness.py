@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_micros
-from eventide.operators.scan import running_by_key, running_max, span_bucket
+from eventide.operators.scan import running_by_key, running_max, running_min, span_bucket
 from eventide.operators.windows import with_window
 
 
@@ -67,15 +67,14 @@ def window_members(df: DataFrame, size: str = "5s", delay: str = "5s", key: str
     closes = wm.groupBy(F.floor((F.col("_wm") + F.lit(1000)) / s).alias("_q")).agg(F.min("_wm").alias("_v"))
     rows = with_window(df, size).withColumn("_w", F.floor(F.unix_micros("window_start") / s))
     windows = rows.select("_w").distinct()
-    # Forward as-of on the small tables: for each window, the next q above it.
-    # A window sorts after a q equal to it, so only q > w follow it.
-    marks = closes.select(F.col("_q").alias("_pos"), F.lit(0).alias("_t"), "_v").unionByName(
-        windows.select(F.col("_w").alias("_pos"), F.lit(1).alias("_t"), F.lit(None).cast("bigint").alias("_v"))
+    # For each window the least watermark with a greater index. Read backwards that is a
+    # running minimum, in ranges of the index, so that no task orders all windows. A window
+    # comes before a mark of the same index, which doesn't close it.
+    marks = closes.select((-F.col("_q")).alias("_back"), F.lit(1).alias("_mark"), "_v").unionByName(
+        windows.select((-F.col("_w")).alias("_back"), F.lit(0).alias("_mark"), F.lit(None).cast("bigint").alias("_v"))
     )
-    # Read backwards, so that the frame only grows and each row costs the same.
-    above = Window.orderBy(F.desc("_pos"), F.desc("_t")).rowsBetween(Window.unboundedPreceding, -1)
-    lookup = marks.withColumn("_close", F.last("_v", ignorenulls=True).over(above)).where(F.col("_t") == 1)
-    lookup = lookup.select(F.col("_pos").alias("_w"), "_close")
+    above = running_by_key(marks, [], ["_back", "_mark"], [running_min("_close", F.col("_v"), inclusive=False)], span_bucket("_back"))
+    lookup = above.where(F.col("_mark") == 0).select((-F.col("_back")).alias("_w"), "_close")
     joined = rows.join(lookup, "_w", "left")
     return joined.select(
         "seq",
