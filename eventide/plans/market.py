@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import local_date, window_bounds
-from eventide.operators import alerts, asof, lateness, reports, running, windows
+from eventide.operators import alerts, asof, correlations, lateness, reports, running, windows
 from eventide.plans.io import output_dir, read_route, table_path, write_and_read, write_routed, write_table
 from eventide.sources import read_sentiments, read_ticks, typed_sentiments, valid_ticks
 from eventide.sources.ticks import TICKS_SCHEMA, checked_ticks
@@ -232,6 +232,9 @@ def sentiment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.status_history(daily.withColumn("priority", F.lit(0)).unionByName(intraday.withColumn("priority", F.lit(1))))
 
 
-def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which symbols move together from minute to minute."""
-    return reports.return_correlations(ticks(spark, data_dir))
+def price_correlations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which symbols move together from minute to minute. Returns are stored first, as
+    several steps read them."""
+    root = output_dir(spark, "price_correlations", out_dir)
+    returns = write_and_read(spark, reports.minute_returns(ticks(spark, data_dir)), f"{root}/returns")
+    return correlations.pair_correlations(returns, least=10)
