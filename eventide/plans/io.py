@@ -33,8 +33,16 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def write_routed(checked: DataFrame, path: str) -> None:
     """Write accepted and rejected rows of one input in a single pass, as one
-    table partitioned by ``route`` (``typed`` / ``quarantine``)."""
-    write_table(checked, path, [ROUTE])
+    table partitioned by ``route`` (``typed`` / ``quarantine``).
+
+    A task keeps a file open for each of the few routes; else it would sort its rows."""
+    conf, writers = checked.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    conf.set(writers, "8")
+    try:
+        write_table(checked, path, [ROUTE])
+    finally:
+        conf.set(writers, before)
 
 
 def read_route(spark: SparkSession, path: str, route: str, columns: list[str | Column]) -> DataFrame:
