@@ -6,15 +6,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import previous, running_by_key, running_count, sized_slices
+from eventide.operators.partitioning import tasks_for
+from eventide.operators.scan import previous, running_by_key, running_count, running_sum, sized_slices
 from eventide.operators.sessions import with_session
 from eventide.operators.windows import sliding_aggregate, with_window
 
 
-def running_behavior_count(actions: DataFrame) -> DataFrame:
-    """How many times the user has done this kind of action so far, in arrival order."""
-    sliced = sized_slices(actions.select("seq", "user_id", "behavior"), ["user_id"], "seq")
-    out = running_by_key(sliced, ["user_id", "behavior"], ["seq"], [running_count("behavior_count")], F.col("slice"))
+def running_behavior_count(actions: DataFrame, times: str | None = None) -> DataFrame:
+    """How many times the user has done this kind of action so far, in arrival order. A row
+    counts once, or as often as its column ``times`` says."""
+    count = running_sum("behavior_count", F.col(times)) if times else running_count("behavior_count")
+    sliced = sized_slices(actions.select("seq", "user_id", "behavior", *([times] if times else [])), ["user_id"], "seq")
+    tasks = tasks_for(actions)
+    out = running_by_key(sliced, ["user_id", "behavior"], ["seq"], [count], F.col("slice"), tasks)
     return out.select("seq", "user_id", "behavior", "behavior_count")
 
 
@@ -31,7 +35,8 @@ def with_previous(actions: DataFrame, ts: str = "ts") -> DataFrame:
     """Each action with ``prev_behavior``, that of the same user's action before it in
     arrival order."""
     sliced = sized_slices(actions.select("seq", "user_id", "behavior", ts), ["user_id"], "seq")
-    pairs = running_by_key(sliced, ["user_id"], ["seq"], [previous("prev_behavior", F.col("behavior"))], F.col("slice"))
+    tasks = tasks_for(actions)
+    pairs = running_by_key(sliced, ["user_id"], ["seq"], [previous("prev_behavior", F.col("behavior"))], F.col("slice"), tasks)
     return pairs.drop("slice")
 
 

@@ -2,9 +2,26 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TASK_ROWS = 1 << 20
+
+
+def tasks_for(df: DataFrame) -> int | None:
+    """How many tasks share the rows of ``df``, so that none has many more than ``TASK_ROWS``.
+    None if Spark's number of shuffle partitions is enough. Counts the rows."""
+    tasks = ceil(df.count() / TASK_ROWS)
+    return tasks if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` to :func:`tasks_for` tasks, or as it is if it is small."""
+    tasks = tasks_for(df)
+    return df.repartition(tasks, *keys) if tasks else df
+
 
 def key_class_bucket(key: Column, salt: list[Column], n: int = 4) -> Column:
     """Bucket in ``[0, n)``: keys holding an ASCII digit use the lower half,

@@ -79,7 +79,8 @@ def sized_slices(df: DataFrame, keys: list[str], order_col: str, rows_per_slice:
     slice, so the table of slices stays small.
 
     Only keys with more than ``rows_per_slice`` rows need a look-up, of which there
-    are at most (rows / ``rows_per_slice``).
+    are at most (rows / ``rows_per_slice``). So they are broadcast, and ``df`` is neither
+    moved nor sorted for them.
     """
     sizes = df.groupBy(*keys).agg(
         F.ceil(F.count(F.lit(1)) / rows_per_slice).alias("_slices"), F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi")
@@ -87,7 +88,7 @@ def sized_slices(df: DataFrame, keys: list[str], order_col: str, rows_per_slice:
     heavy = sizes.where(F.col("_slices") > 1)
     width = F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.col("_slices"))
     part = F.coalesce(F.floor((F.col(order_col) - F.col("_lo")) / width), F.lit(0))
-    return df.join(heavy, keys, "left").select(*[df[c] for c in df.columns], part.alias("slice"))
+    return df.join(F.broadcast(heavy), keys, "left").select(*[df[c] for c in df.columns], part.alias("slice"))
 
 
 def running_by_key(
@@ -96,12 +97,15 @@ def running_by_key(
     order: list[str],
     specs: list[Running],
     bucket: list[Column] | Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add one running column per spec, per key, in ``order``.
 
     ``keys`` may be empty for a single sequence over the whole table.
     ``bucket`` must be non-decreasing along ``order`` within a key; by default
-    it is :func:`span_bucket` of the single order column.
+    it is :func:`span_bucket` of the single order column. ``tasks`` is the number of
+    tasks that order the rows; by default it is Spark's number of shuffle partitions,
+    whatever the size of the table.
     """
     if bucket is None:
         if len(order) != 1:
@@ -151,11 +155,13 @@ def running_by_key(
     if needs_rn:
         local_cols.append(F.row_number().over(w_order).alias(_RN))
 
-    local = base.select("*", *local_cols)
+    dealt = base.repartition(tasks, *slice_keys) if tasks else base
+    local = dealt.select("*", *local_cols)
 
     # One row per non-empty (key, bucket) slice, then scanned per key in bucket
-    # order. This reads the summarised columns of the input a second time.
-    summary = local.groupBy(*slice_keys).agg(*summary_aggs)
+    # order. This reads the summarised columns of the input a second time. The last value
+    # of a slice needs sorted rows, which a task that reads files may have too many of.
+    summary = (dealt if needs_rn else base).groupBy(*slice_keys).agg(*summary_aggs)
     w_b = Window.partitionBy(*key_cols).orderBy(*bcols)
     w_b_before = w_b.rowsBetween(Window.unboundedPreceding, -1)
     w_b_all = w_b.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

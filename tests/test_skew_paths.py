@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventide.operators import asof, lateness, logs
+from eventide.operators import asof, behavior, lateness, logs, partitioning
 from eventide.operators.scan import (
     first_of_key,
     previous,
@@ -111,3 +111,11 @@ def test_rebalance_keeps_rows_and_balances(spark, data_root):
     assert all(0.9 * total / 4 <= r["count"] <= 1.1 * total / 4 for r in sizes)
     raw = read_behaviors(spark, table_path(f"{data_root}/sf0.01", "behaviors"))
     assert out.exceptAll(raw).count() == 0 and raw.exceptAll(out).count() == 0
+
+
+def test_tasks_that_order_actions_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 100)
+    actions = spark.range(5000).selectExpr("id AS seq", "id % 1000 AS user_id", "'pv' AS behavior", "id AS ts")
+    for ordered in (behavior.with_previous(actions), behavior.running_behavior_count(actions)):
+        sizes = ordered.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+        assert sizes.sum() == 5000 and sizes.max() < 300
