@@ -2,33 +2,26 @@
 
 What a symbol carries from batch to batch is one row in a small versioned table;
 within a batch the rows go through the sliced scan, so a hot symbol is no single
-task. What a shopper carries is kept in the state store.
+task. What a shopper carries is a row in the checkpoint folder.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.operators import running
 from eventide.operators.scan import running_by_key, running_count
 from eventide.sources.behaviors import BEHAVIORS_SCHEMA
 from eventide.sources.ticks import TICKS_SCHEMA, valid_ticks
+from eventide.streaming.changes import state_before, write_state
 from eventide.streaming.common import read_stream, run, write_batch
 from eventide.streaming.sales import latest_version, upsert_version
 
-# State functions run in Python workers; ship this module's code with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MAX_STATE = "symbol STRING, max_price DOUBLE, first_ts TIMESTAMP, first_volume INT"
 PAIR_STATE = "symbol STRING, number LONG, seq LONG, volume LONG"
+FIRST = "user_id LONG, started LONG, bought BOOLEAN"
 
 
 def carried(spark: SparkSession, path: str, schema: str, batch_id: int | None = None) -> DataFrame:
@@ -99,29 +92,28 @@ def pairwise_avg_volume_stream(
     return run(ticks.writeStream.foreachBatch(pair), checkpoint_dir, trigger)
 
 
-def _first_buy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State: time of the first action, and whether the first purchase was reported.
-    Rows are read chunk by chunk; none is kept."""
-    started, reported = state.get if state.exists else (None, False)
-    first = buy = None
-    for rows in batches:
-        for row in rows.nsmallest(1, "seq")[["seq", "ts"]].itertuples(index=False, name=None):
-            first = min(first or row, row)
-        for row in rows[rows["behavior"] == "buy"].nsmallest(1, "seq")[["seq", "ts"]].itertuples(index=False, name=None):
-            buy = min(buy or row, row)
-    started = int(first[1]) if started is None else started
-    state.update((started, reported or buy is not None))
-    if buy is not None and not reported:
-        yield pd.DataFrame({"user_id": [key[0]], "seconds": [int(buy[1]) - started]})
-
-
 def time_to_first_buy_stream(
     spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
     max_files: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Each shopper's seconds from first action to first purchase, reported once."""
-    actions = read_stream(spark, source, BEHAVIORS_SCHEMA, max_files=max_files).select("user_id", "seq", "ts", "behavior")
-    out = actions.groupBy("user_id").applyInPandasWithState(
-        _first_buy, "user_id long, seconds long", "started long, reported boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    return run(out.writeStream.format("parquet").option("path", table_dir).outputMode("append"), checkpoint_dir, trigger)
+    state = f"{checkpoint_dir}/first"
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        before = state_before(batch.sparkSession, state, FIRST, ["user_id"], batch_id)
+        is_buy = F.col("behavior") == "buy"
+        new = batch.groupBy("user_id").agg(
+            F.min_by("ts", "seq").alias("first"), F.min_by("ts", F.when(is_buy, F.col("seq"))).alias("buy"), F.count_if(is_buy).alias("buys")
+        )
+        users = new.unionByName(before, allowMissingColumns=True).groupBy("user_id").agg(
+            F.coalesce(F.max("started"), F.max("first")).alias("started"),
+            F.coalesce(F.bool_or("bought"), F.lit(False)).alias("bought"),
+            F.max("buy").alias("buy"),
+            F.max("buys").alias("buys"),
+        ).where("buys IS NOT NULL")
+        first_buys = users.where("buys > 0 AND NOT bought")
+        write_batch(first_buys.select("user_id", (F.col("buy") - F.col("started")).alias("seconds")), table_dir, batch_id)
+        write_state(users.select("user_id", "started", F.expr("bought OR buys > 0").alias("bought")), state, FIRST, ["user_id"], batch_id)
+
+    actions = read_stream(spark, source, BEHAVIORS_SCHEMA, max_files=max_files)
+    return run(actions.writeStream.foreachBatch(report), checkpoint_dir, trigger)
