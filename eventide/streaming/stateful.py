@@ -1,6 +1,6 @@
 """Keyed state across micro-batches: running action counts and adjacent-action
-patterns. State is one small record per key (a count, or the last action),
-kept in the state store under the checkpoint and never expired."""
+patterns. State is one small record per key (a count, or the last action), kept
+under the checkpoint and never expired."""
 
 from __future__ import annotations
 
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.operators.behavior import rule_ranges
+from eventide.operators.behavior import rule_ranges, running_behavior_count
 from eventide.sources.behaviors import BEHAVIORS_SCHEMA
-from eventide.streaming.common import read_stream, run
+from eventide.streaming.changes import state_before, write_state
+from eventide.streaming.common import read_stream, run, write_batch
 
 # State functions run in Python workers; ship this module's code with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,36 +26,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # steps of this many files, oldest first.
 BATCH_FILES = 16
 
-COUNT_OUT = "seq long, user_id long, behavior string, behavior_count long"
+COUNTS = "user_id LONG, behavior STRING, actions LONG"
 PAIR_OUT = "seq long, user_id long, prev_behavior string, behavior string, ts long"
 
 
-def _count_actions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches)).sort_values("seq", kind="stable")
-    start = state.get[0] if state.exists else 0
-    counts = range(start + 1, start + len(rows) + 1)
-    state.update((start + len(rows),))
-    yield pd.DataFrame(
-        {
-            "seq": rows["seq"].to_numpy(),
-            "user_id": [key[0]] * len(rows),
-            "behavior": [key[1]] * len(rows),
-            "behavior_count": list(counts),
-        }
-    )
-
-
-def running_count_stream(actions: DataFrame) -> DataFrame:
-    """Per (user, behaviour) running count in arrival order, across micro-batches.
-
-    Arrival order across batches is the order the files arrive in; within a
-    batch rows are sorted by ``seq``.
-    """
-    return actions.groupBy("user_id", "behavior").applyInPandasWithState(
-        _count_actions, COUNT_OUT, "n long", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def _pair_with_previous(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(batches)).sort_values("seq", kind="stable")
     prev = rows["behavior"].shift(1).astype(object)
@@ -95,11 +70,25 @@ def pattern_stream(actions: DataFrame, rules: DataFrame) -> DataFrame:
 
 def running_behavior_count_stream(
     spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-    max_files: int | None = BATCH_FILES, trigger: dict | None = None,
+    max_files: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
+    """Per (user, behaviour) running count in arrival order, across micro-batches.
+
+    Arrival order across batches is the order the files arrive in; within a batch it
+    is that of ``seq``.
+    """
+    keys, state = ["user_id", "behavior"], f"{checkpoint_dir}/counts"
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        before = state_before(batch.sparkSession, state, COUNTS, keys, batch_id)
+        # What earlier batches counted goes before a key's new actions, as one row without seq.
+        rows = batch.select("seq", *keys, F.lit(1).cast("long").alias("actions")).unionByName(before, allowMissingColumns=True)
+        write_batch(running_behavior_count(rows, "actions").where("seq IS NOT NULL"), table_dir, batch_id)
+        counts = rows.groupBy(*keys).agg(F.sum("actions").alias("actions"), F.count("seq").alias("_new"))
+        write_state(counts.where("_new > 0").drop("_new"), state, COUNTS, keys, batch_id)
+
     actions = read_stream(spark, source, BEHAVIORS_SCHEMA, max_files=max_files)
-    out = running_count_stream(actions)
-    return run(out.writeStream.format("parquet").option("path", table_dir).outputMode("append"), checkpoint_dir, trigger)
+    return run(actions.writeStream.foreachBatch(count), checkpoint_dir, trigger)
 
 
 def pattern_matches_stream(

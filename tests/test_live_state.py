@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.alerts import drop_triggered_avg
-from eventide.operators.behavior import match_pattern, user_sessions
+from eventide.operators import partitioning
+from eventide.operators.behavior import match_pattern, running_behavior_count, time_to_first_buy, user_sessions
 from eventide.operators.sessions import sessions_by_action
 from eventide.operators.windows import sliding_bars, window_last_n
 from eventide.sources.behaviors import BEHAVIORS_SCHEMA, PATTERNS_SCHEMA
 from eventide.sources.ticks import TICKS_SCHEMA, valid_ticks
-from eventide.streaming import panes, patterns, sessions
+from eventide.streaming import panes, patterns, running, sessions, stateful
 from eventide.streaming.changes import WHOLE_EVERY, state_before, write_state
 from tests.conftest import assert_same_rows
 
@@ -113,3 +114,26 @@ def test_sliding_bars_cover_each_tick_twelve_times(spark, tick_rows):
     assert bars.agg(F.sum("tick_count")).first()[0] == 12 * len(tick_rows)
     assert bars.where("NOT (low <= open AND open <= high AND low <= close AND close <= high)").count() == 0
     assert bars.where("minute(window_start) != 0 OR window_end != window_start + INTERVAL 12 HOURS").count() == 0
+
+
+@pytest.mark.parametrize("cuts", [[150], [3, 4, 120, 121, 290]])
+def test_shoppers_state_is_one_row_for_each_key(spark, tmp_path, monkeypatch, cuts):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 10)
+    pick = random.Random(7)
+    rows = [(seq, pick.randrange(20), 1, 1, pick.choice(["pv", "pv", "cart", "buy"]), 1000 + seq) for seq in range(300)]
+    actions, rules = spark.createDataFrame(rows, BEHAVIORS_SCHEMA), spark.createDataFrame([(0, "pv", "buy")], PATTERNS_SCHEMA)
+    source = f"{tmp_path}/in"
+
+    def start():
+        stateful.running_behavior_count_stream(spark, f"{source}/*", f"{tmp_path}/counts", f"{tmp_path}/ck1")
+        stateful.pattern_matches_stream(spark, f"{source}/*", rules, f"{tmp_path}/matches", f"{tmp_path}/ck2")
+        running.time_to_first_buy_stream(spark, f"{source}/*", f"{tmp_path}/first", f"{tmp_path}/ck3")
+
+    fed(spark, rows, BEHAVIORS_SCHEMA, source, cuts, start)
+    for table, want in (
+        ("counts", running_behavior_count(actions)), ("matches", match_pattern(actions, rules)), ("first", time_to_first_buy(actions))
+    ):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{table}").toPandas(), want.toPandas())
+    state = state_before(spark, f"{tmp_path}/ck1/counts", stateful.COUNTS, ["user_id", "behavior"], len(cuts) + 1)
+    want = actions.groupBy("user_id", "behavior").agg(F.count(F.lit(1)).alias("actions"))
+    assert_same_rows(state.toPandas(), want.toPandas())
