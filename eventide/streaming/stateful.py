@@ -1,71 +1,26 @@
 """Keyed state across micro-batches: running action counts and adjacent-action
-patterns. State is one small record per key (a count, or the last action), kept
-under the checkpoint and never expired."""
+patterns.
 
-from __future__ import annotations
+State is one small record per key (a count, or the last action), never expired. It is
+a table in the checkpoint folder, so a batch takes up all its keys in a few joins and
+sums instead of one call for each key, and shoppers with very many actions are cut into
+slices.
+"""
 
-import sys
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.operators.behavior import rule_ranges, running_behavior_count
+from eventide.operators.behavior import match_rules, running_behavior_count, with_previous
+from eventide.operators.partitioning import dealt
 from eventide.sources.behaviors import BEHAVIORS_SCHEMA
 from eventide.streaming.changes import state_before, write_state
 from eventide.streaming.common import read_stream, run, write_batch
 
-# State functions run in Python workers; ship this module's code with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# A user's rows of one micro-batch are sorted in memory, so a backlog is read in
-# steps of this many files, oldest first.
-BATCH_FILES = 16
-
 COUNTS = "user_id LONG, behavior STRING, actions LONG"
-PAIR_OUT = "seq long, user_id long, prev_behavior string, behavior string, ts long"
-
-
-def _pair_with_previous(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches)).sort_values("seq", kind="stable")
-    prev = rows["behavior"].shift(1).astype(object)
-    if state.exists:
-        prev.iloc[0] = state.get[0]
-    state.update((rows["behavior"].iloc[-1],))
-    out = pd.DataFrame(
-        {
-            "seq": rows["seq"].to_numpy(),
-            "user_id": [key[0]] * len(rows),
-            "prev_behavior": prev.to_numpy(),
-            "behavior": rows["behavior"].to_numpy(),
-            "ts": rows["ts"].to_numpy(),
-        }
-    )
-    yield out[out["prev_behavior"].notna()]
-
-
-def pattern_stream(actions: DataFrame, rules: DataFrame) -> DataFrame:
-    """Adjacent actions per user, across micro-batches, joined to the rule active
-    at the second action's time (a stream-static join against the rule
-    table)."""
-    pairs = actions.groupBy("user_id").applyInPandasWithState(
-        _pair_with_previous, PAIR_OUT, "last string", "append", GroupStateTimeout.NoTimeout
-    )
-    ranges = rule_ranges(rules)
-    cond = (
-        (pairs["prev_behavior"] == ranges["first_behavior"])
-        & (pairs["behavior"] == ranges["second_behavior"])
-        & (pairs["ts"] >= ranges["valid_from"])
-        & (ranges["valid_to"].isNull() | (pairs["ts"] < ranges["valid_to"]))
-    )
-    return pairs.join(ranges, cond).select(
-        pairs["seq"], pairs["user_id"], ranges["first_behavior"], ranges["second_behavior"],
-        F.timestamp_seconds(pairs["ts"]).alias("ts"),
-    )
+LAST = "user_id LONG, behavior STRING"
 
 
 def running_behavior_count_stream(
@@ -93,8 +48,20 @@ def running_behavior_count_stream(
 
 def pattern_matches_stream(
     spark: SparkSession, source: str, rules: DataFrame, table_dir: str, checkpoint_dir: str,
-    max_files: int | None = BATCH_FILES, trigger: dict | None = None,
+    max_files: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
+    """Adjacent actions per user, across micro-batches, that equal the rule active at the
+    second action's time."""
+    state = f"{checkpoint_dir}/last"
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        before = state_before(batch.sparkSession, state, LAST, ["user_id"], batch_id)
+        # Without seq a user's last action goes before the new ones; without time it matches nothing again.
+        rows = batch.select("seq", "user_id", "behavior", "ts").unionByName(before, allowMissingColumns=True)
+        write_batch(match_rules(with_previous(rows), rules), table_dir, batch_id)
+        # Text is compared in sorted rows; a task that reads files may have too many of them.
+        last = dealt(batch, "seq").groupBy("user_id").agg(F.max_by("behavior", "seq").alias("behavior"))
+        write_state(last, state, LAST, ["user_id"], batch_id)
+
     actions = read_stream(spark, source, BEHAVIORS_SCHEMA, max_files=max_files)
-    out = pattern_stream(actions, rules)
-    return run(out.writeStream.format("parquet").option("path", table_dir).outputMode("append"), checkpoint_dir, trigger)
+    return run(actions.writeStream.foreachBatch(match), checkpoint_dir, trigger)
