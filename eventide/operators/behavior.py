@@ -170,7 +170,7 @@ def hot_items(
     ascending). Views are counted per 5-minute slot first, then spread over the
     windows, then ranked with a per-window group limit."""
     views = sliding_aggregate(
-        actions.where(F.col("behavior") == behavior), ["item_id"], size, slide, {"views": ("count", None)}
+        actions.where(F.col("behavior") == behavior), ["item_id"], size, slide, {"views": ("count", None)}, many_keys=True
     )
     w = Window.partitionBy("window_start").orderBy(F.col("views").desc(), F.col("item_id"))
     return (

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 TASK_ROWS = 1 << 20
 
 
-def tasks_for(df: DataFrame) -> int | None:
-    """How many tasks share the rows of ``df``, so that none has many more than ``TASK_ROWS``.
-    None if Spark's number of shuffle partitions is enough. Counts the rows."""
-    tasks = ceil(df.count() / TASK_ROWS)
+def tasks_for(df: DataFrame, rows: int | None = None) -> int | None:
+    """How many tasks share ``rows`` rows made from ``df``, or its own, so that none has many
+    more than ``TASK_ROWS``. None if Spark's number of shuffle partitions is enough."""
+    tasks = ceil((df.count() if rows is None else rows) / TASK_ROWS)
     return tasks if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
 
 

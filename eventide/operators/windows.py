@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_micros, window_bounds
 from eventide.operators.asof import with_latest_status
+from eventide.operators.partitioning import tasks_for
 from eventide.operators.sessions import with_session
 
 
@@ -157,6 +158,7 @@ def sliding_aggregate(
     aggs: dict[str, tuple],
     ts: str = "ts",
     offset: str | int = 0,
+    many_keys: bool = False,
 ) -> DataFrame:
     """Mergeable aggregates over overlapping windows that start every ``slide``, shifted by
     ``offset`` from the epoch.
@@ -165,7 +167,9 @@ def sliding_aggregate(
     ``(kind, value, order)`` for ``first`` and ``last``. Rows are first reduced to one
     row per key and slide-long slot; each slot row is then copied into the
     ``size / slide`` windows that contain it and merged. Only the pre-aggregated slots
-    are multiplied, never raw rows.
+    are multiplied, never raw rows. With ``many_keys``, most slots hold few rows, so the
+    copies outnumber the rows: they are made where their key's slots are, in as many tasks
+    as they need, and not moved.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
@@ -188,6 +192,8 @@ def sliding_aggregate(
         else:
             raise ValueError(f"not mergeable: {kind}")
     slots = slot_start.groupBy(*keys, "_slot").agg(*partial)
+    if many_keys and (tasks := tasks_for(df, df.count() * copies)):
+        slots = slots.repartition(tasks, *keys)
     spread = slots.withColumn(
         "_i", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
     ).withColumn(

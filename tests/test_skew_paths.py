@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventide.operators import asof, behavior, lateness, logs, partitioning
+from eventide.operators import asof, behavior, lateness, logs, partitioning, windows
 from eventide.operators.scan import (
     first_of_key,
     previous,
@@ -119,3 +119,13 @@ def test_tasks_that_order_actions_grow_in_number(spark, monkeypatch):
     for ordered in (behavior.with_previous(actions), behavior.running_behavior_count(actions)):
         sizes = ordered.groupBy(F.spark_partition_id()).count().toPandas()["count"]
         assert sizes.sum() == 5000 and sizes.max() < 300
+
+
+def test_windows_of_many_items_are_made_in_many_tasks(spark, monkeypatch):
+    actions = spark.range(3000).selectExpr("id % 700 AS item_id", "timestamp_seconds(id * 37) AS ts")
+    views = lambda: windows.sliding_aggregate(actions, ["item_id"], "1h", "5min", {"views": ("count", None)}, many_keys=True)
+    want = views().toPandas()
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 1000)
+    assert_same_rows(views().toPandas(), want)
+    sizes = views().groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(sizes) > 30 and sizes.max() < 3000
