@@ -33,10 +33,11 @@ def placed_lines(spark: SparkSession, path: str) -> DataFrame:
 def with_line_numbers(stored: DataFrame) -> DataFrame:
     """Replaces the position of stored lines by ``line_no``, counted from 1 in each file.
 
-    Give the whole table as written: a place is only good for the job that read it.
+    Give the whole table as written: a place is only good for the job that read it. The
+    counts of the blocks go to every task, so the lines are neither shuffled nor sorted.
     """
     blocks = stored.groupBy(FILE, BLOCK).agg(F.count(F.lit(1)).alias("_n"), F.min(PLACE).alias("_first"))
     earlier = Window.partitionBy(FILE).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(FILE, BLOCK, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
     others = [c for c in stored.columns if c not in POSITION]
-    return stored.join(blocks, [FILE, BLOCK]).select(FILE, (F.col(PLACE) + F.col("_shift")).alias("line_no"), *others)
+    return stored.join(F.broadcast(blocks), [FILE, BLOCK]).select(FILE, (F.col(PLACE) + F.col("_shift")).alias("line_no"), *others)

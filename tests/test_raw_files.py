@@ -3,9 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.plans.feeds import arrival_window_join
 from eventide.plans.files import behavior_file, log_files
+from eventide.sources.text_files import with_line_numbers
 from eventide.sources.ticks import TICKS_SCHEMA, parse_ticks
 from eventide.streaming.files import follow_ticks, read_followed_ticks
 
@@ -77,3 +79,14 @@ def test_plain_lines_meet_by_arrival(spark, tmp_path):
     assert [(r.left_seq, r.right_seq, r.left_value, r.right_value) for r in pairs] == [(0, 1, 1, 2)]
     set_aside = spark.read.parquet(f"{tmp_path}/out/lines").where("route = 'quarantine'").collect()
     assert sorted(r.seq for r in set_aside) == [3, 4, 5, 7]
+
+
+def test_lines_are_numbered_where_they_are_read(spark):
+    stored = spark.range(4000, numPartitions=4).selectExpr("'a.log' AS file_name", "string(id div 500) AS block_start", "id % 500 AS place", "id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = with_line_numbers(stored).groupBy(F.spark_partition_id()).agg(F.min("id"), F.max("id"), F.count_if(F.expr("line_no = id + 1"))).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(tuple(t)[1:] for t in tasks) == [(1000 * i, 1000 * i + 999, 1000) for i in range(4)]
