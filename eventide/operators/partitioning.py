@@ -23,6 +23,13 @@ def dealt(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys) if tasks else df
 
 
+def gathered(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` to :func:`tasks_for` tasks, for a group by them. Use it where
+    groups are small: tasks that read files would else hold nearly all their rows to combine them."""
+    tasks = tasks_for(df)
+    return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+
+
 def key_class_bucket(key: Column, salt: list[Column], n: int = 4) -> Column:
     """Bucket in ``[0, n)``: keys holding an ASCII digit use the lower half,
     all others (null and empty too) the upper half. Within a half the bucket is

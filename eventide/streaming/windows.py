@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.time import duration_micros
+from eventide.operators.partitioning import gathered
 from eventide.operators.windows import with_window
 from eventide.sources.ticks import TICKS_SCHEMA, valid_ticks
 from eventide.streaming.common import read_batches, read_stream, run, write_batch
 
+BAR = ["symbol", "window_start", "window_end"]
 PARTS_SCHEMA = (
     "symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, first_seq LONG, open DOUBLE, high DOUBLE, low DOUBLE, "
     "last_seq LONG, close DOUBLE, tick_count LONG, last_ts TIMESTAMP"
@@ -61,7 +63,7 @@ def complete_bars_stream(
     """
 
     def write(ticks: DataFrame, batch_id: int) -> None:
-        parts = with_window(ticks, size).groupBy("symbol", "window_start", "window_end").agg(
+        parts = gathered(with_window(ticks, size), *BAR[:2]).groupBy(*BAR).agg(
             F.min("seq").alias("first_seq"),
             F.min_by("price", "seq").alias("open"),
             F.max("price").alias("high"),
@@ -84,7 +86,7 @@ def read_bars(spark: SparkSession, table_dir: str, delay: str = "5s", ended: boo
     if not ended:
         latest = parts.agg(F.max(F.unix_micros("last_ts"))).first()[0] or 0
         parts = parts.where(F.unix_micros("window_end") <= latest - duration_micros(delay))
-    return parts.groupBy("symbol", "window_start", "window_end").agg(
+    return gathered(parts, *BAR[:2]).groupBy(*BAR).agg(
         F.min_by("open", "first_seq").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),

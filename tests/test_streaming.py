@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators import partitioning
 from eventide.sources.behaviors import BEHAVIORS_SCHEMA
 from eventide.sources.keyed_lines import KEYED_LINES_SCHEMA
 from eventide.sources.orders import SHOP_ORDERS_SCHEMA
@@ -180,3 +181,14 @@ def test_late_rows_update_counts_across_restarts(spark, run_dir):
     got = arrive("p4", [(7, 4000), (8, 15000), (9, 4000)])
     assert got == [(0, 2, "first"), (0, 3, "updated"), (0, 4, "updated"), (5, 1, "first")]
     assert counts(ended=True) == [*got[:3], (5, 1, "first"), (10, 2, "first"), (15, 1, "first")]
+
+
+def test_bars_of_a_large_batch_are_made_in_many_tasks(spark, run_dir, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 100)
+    rows = [(i, f"S{i % 50}", "20200108", f"09{i // 50:02d}00", 1.0, 1) for i in range(3000)]
+    _land(spark, rows, TICKS_SCHEMA, f"{run_dir}/in/p1")
+    windows.complete_bars_stream(spark, f"{run_dir}/in/*", f"{run_dir}/bars", f"{run_dir}/ck")
+    parts = spark.read.parquet(f"{run_dir}/bars").groupBy(F.input_file_name()).count()
+    bars = windows.read_bars(spark, f"{run_dir}/bars", ended=True).groupBy(F.spark_partition_id()).count()
+    for sizes in (parts.toPandas()["count"], bars.toPandas()["count"]):
+        assert sizes.sum() == 3000 and sizes.max() < 300
