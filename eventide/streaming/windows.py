@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.time import duration_micros
-from eventide.operators.partitioning import gathered
+from eventide.operators.partitioning import gathered, tasks_for
 from eventide.operators.windows import with_window
 from eventide.sources.ticks import TICKS_SCHEMA, valid_ticks
 from eventide.streaming.common import read_batches, read_stream, run, write_batch
@@ -23,10 +23,12 @@ def ohlc_bars_stream(ticks: DataFrame, size: str = "5 seconds", delay: str = "5
     """OHLC bars per symbol with a bounded-disorder watermark; in append mode a
     bar is written once, when the watermark passes its window's end. Rows
     arriving after that are dropped by the watermark."""
-    w = F.window("ts", size)
     return (
         ticks.withWatermark("ts", delay)
-        .groupBy("symbol", w.alias("window"))
+        .withColumn("window", F.window("ts", size))
+        # Else the tasks that read files would hold nearly all their ticks to combine them.
+        .repartition("symbol", "window")
+        .groupBy("symbol", "window")
         .agg(
             F.min_by("price", "seq").alias("open"),
             F.max("price").alias("high"),
@@ -47,8 +49,18 @@ def ohlc_stream(
     spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
     max_files: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
+    """Appends closed bars to ``table_dir``.
+
+    The first start settles how many tasks share the open bars, for good; the ticks that
+    wait at ``source`` by then decide it, if they need more than Spark's own number.
+    """
     bars = ohlc_bars_stream(valid_ticks(read_stream(spark, source, TICKS_SCHEMA, max_files=max_files)))
-    return run(bars.writeStream.format("parquet").option("path", table_dir).outputMode("append"), checkpoint_dir, trigger)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", tasks_for(read_batches(spark, source, TICKS_SCHEMA)) or before)
+    try:
+        return run(bars.writeStream.format("parquet").option("path", table_dir).outputMode("append"), checkpoint_dir, trigger)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def complete_bars_stream(

@@ -192,3 +192,13 @@ def test_bars_of_a_large_batch_are_made_in_many_tasks(spark, run_dir, monkeypatc
     bars = windows.read_bars(spark, f"{run_dir}/bars", ended=True).groupBy(F.spark_partition_id()).count()
     for sizes in (parts.toPandas()["count"], bars.toPandas()["count"]):
         assert sizes.sum() == 3000 and sizes.max() < 300
+
+
+def test_open_bars_are_shared_by_as_many_tasks_as_waiting_ticks_need(spark, run_dir, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 100)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = [(i, f"S{i % 50}", "20200108", f"09{i // 50:02d}00", 1.0, 1) for i in range(2000)]
+    _land(spark, rows, TICKS_SCHEMA, f"{run_dir}/in/p1")
+    windows.ohlc_stream(spark, f"{run_dir}/in/*", f"{run_dir}/bars", f"{run_dir}/ck")
+    assert len([name for name in os.listdir(f"{run_dir}/ck/state/0") if name.isdigit()]) == 20
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
