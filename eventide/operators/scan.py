@@ -155,7 +155,7 @@ def running_by_key(
     if needs_rn:
         local_cols.append(F.row_number().over(w_order).alias(_RN))
 
-    dealt = base.repartition(tasks, *slice_keys) if tasks else base
+    dealt = base.repartition(tasks, *slice_keys) if tasks else base.repartition(*slice_keys) if needs_rn else base
     local = dealt.select("*", *local_cols)
 
     # One row per non-empty (key, bucket) slice, then scanned per key in bucket

@@ -21,8 +21,8 @@ def period_of(ts: Column, seconds: int = 3600) -> Column:
 
 def write_changes(rows: DataFrame, path: str, batch_id: int) -> None:
     """Store a batch's rows, which have a ``period``. Each period goes to one file unless
-    it is large."""
-    rows.repartition("period").write.mode("overwrite").partitionBy("period").parquet(f"{path}/batch_id={batch_id}")
+    it is large; then several tasks write it."""
+    rows.hint("rebalance", "period").write.mode("overwrite").partitionBy("period").parquet(f"{path}/batch_id={batch_id}")
 
 
 def newest(rows: DataFrame, keys: list[str], by: Column | None = None) -> DataFrame:

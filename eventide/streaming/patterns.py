@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.behavior import match_rules, rule_ranges, with_previous
+from eventide.operators.partitioning import gathered
 from eventide.sources.behaviors import BEHAVIORS_SCHEMA, PATTERNS_SCHEMA
 from eventide.streaming.changes import all_rows, newest, state_before, write_changes, write_state
 from eventide.streaming.common import read_batches, read_stream, run, write_batch
@@ -53,7 +54,7 @@ def live_rules_stream(
         last = state_before(s, f"{table_dir}/last", LAST, ["user_id"], batch_id)
         pairs = _pairs(new, last.join(new.select("user_id").distinct(), "user_id", "left_semi"))
         write_changes(pairs.withColumn("period", F.floor(F.col("ts") / DAY)), f"{table_dir}/pairs", batch_id)
-        ends = new.groupBy("user_id").agg(F.max("seq").alias("seq"), F.max_by("behavior", "seq").alias("behavior"))
+        ends = gathered(new, "user_id").groupBy("user_id").agg(F.max("seq").alias("seq"), F.max_by("behavior", "seq").alias("behavior"))
         write_state(ends, f"{table_dir}/last", LAST, ["user_id"], batch_id)
         new.unpersist()
 

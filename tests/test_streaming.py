@@ -12,7 +12,7 @@ from eventide.sources.behaviors import BEHAVIORS_SCHEMA
 from eventide.sources.keyed_lines import KEYED_LINES_SCHEMA
 from eventide.sources.orders import SHOP_ORDERS_SCHEMA
 from eventide.sources.ticks import TICKS_SCHEMA
-from eventide.streaming import ingest, joins, sales, stateful, timers, windows
+from eventide.streaming import changes, ingest, joins, sales, stateful, timers, windows
 
 
 @pytest.fixture()
@@ -202,3 +202,16 @@ def test_open_bars_are_shared_by_as_many_tasks_as_waiting_ticks_need(spark, run_
     windows.ohlc_stream(spark, f"{run_dir}/in/*", f"{run_dir}/bars", f"{run_dir}/ck")
     assert len([name for name in os.listdir(f"{run_dir}/ck/state/0") if name.isdigit()]) == 20
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_several_tasks_write_a_large_period(spark, run_dir):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20k")
+    try:
+        changes.write_changes(spark.range(40_000, numPartitions=8).selectExpr("id", "id div 39000 AS period"), f"{run_dir}/t", 0)
+    finally:
+        spark.conf.set(size, before)
+    files = {p: len([f for f in os.listdir(f"{run_dir}/t/batch_id=0/period={p}") if f.startswith("part-")]) for p in (0, 1)}
+    assert files[0] > 3 and files[1] == 1
+    assert spark.read.parquet(f"{run_dir}/t").count() == 40_000
