@@ -49,6 +49,12 @@ def route_by_key_class(df: DataFrame, key: str, salt: list[str], n: int = 4) ->
 
 
 def rebalance(df: DataFrame, n: int = 4) -> DataFrame:
-    """Spreads rows evenly over ``n`` partitions regardless of key skew
-    (round-robin), rows unchanged."""
-    return df.repartition(n)
+    """Spreads rows evenly regardless of key skew (round-robin), rows unchanged: over ``n``
+    tasks or, so that none has many more than ``TASK_ROWS``, a multiple of ``n``. Store them with
+    :func:`share` to get ``n`` equal parts."""
+    return df.repartition(n * max(1, ceil(df.count() / n / TASK_ROWS)))
+
+
+def share(n: int = 4) -> Column:
+    """Which of ``n`` equal parts a row of :func:`rebalance` belongs to; a task's rows share one."""
+    return F.pmod(F.spark_partition_id(), F.lit(n))

@@ -58,11 +58,11 @@ def hot_items_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebalance_behaviors(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 4) -> DataFrame:
-    """The action table spread round-robin over ``n`` partitions and written as
-    ``n`` files of near-equal size; returns the rebalanced rows."""
+    """The action table spread round-robin and written as ``n`` partitions (``share=0`` and on)
+    of near-equal size, a large one by several tasks; returns the rebalanced rows."""
     root = output_dir(spark, "rebalance_behaviors", out_dir)
     balanced = partitioning.rebalance(_actions(spark, data_dir), n)
-    write_table(balanced, f"{root}/behaviors")
+    write_table(balanced.withColumn("share", partitioning.share(n)), f"{root}/behaviors", ["share"])
     return balanced
 
 

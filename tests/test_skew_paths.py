@@ -113,6 +113,19 @@ def test_rebalance_keeps_rows_and_balances(spark, data_root):
     assert out.exceptAll(raw).count() == 0 and raw.exceptAll(out).count() == 0
 
 
+def test_large_shares_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 500)
+    rows = spark.range(9000).selectExpr("id AS seq", "id % 3 AS user_id", "id AS item_id", "1 AS category_id", "'pv' AS behavior", "id AS ts")
+    rows.write.parquet(f"{tmp_path}/in/behaviors.parquet")
+    out = shoppers.rebalance_behaviors(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    tasks = out.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert tasks.sum() == 9000 and tasks.max() < 600
+    stored = spark.read.parquet(f"{tmp_path}/out/behaviors")
+    shares = stored.groupBy("share").count().toPandas()["count"]
+    assert len(shares) == 4 and shares.between(0.9 * 2250, 1.1 * 2250).all()
+    assert_same_rows(stored.drop("share").toPandas(), rows.toPandas())
+
+
 def test_tasks_that_order_actions_grow_in_number(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "TASK_ROWS", 100)
     actions = spark.range(5000).selectExpr("id AS seq", "id % 1000 AS user_id", "'pv' AS behavior", "id AS ts")
