@@ -16,7 +16,7 @@ from eventide.sources.keyed_lines import KEYED_LINES_SCHEMA, parse_keyed_lines,
 from eventide.sources.logs import LOG_LINES_SCHEMA, parse_log_lines, read_log_lines
 from eventide.sources.orders import SHOP_ORDERS_SCHEMA, counted_orders, paid_orders, parse_orders, read_orders
 from eventide.sources.sentiments import SENTIMENTS_SCHEMA, read_sentiments, typed_sentiments
-from eventide.sources.ticks import TICKS_SCHEMA, parse_ticks, read_ticks, valid_ticks
+from eventide.sources.ticks import TICKS_SCHEMA, parse_ticks, read_ticks, timed_ticks, valid_ticks
 
 __all__ = [
     "BEHAVIORS_SCHEMA",
@@ -39,6 +39,7 @@ __all__ = [
     "read_patterns",
     "read_sentiments",
     "read_ticks",
+    "timed_ticks",
     "typed_behaviors",
     "typed_sentiments",
     "valid_ticks",

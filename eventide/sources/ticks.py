@@ -72,3 +72,13 @@ def parse_ticks(raw: DataFrame, utc_offset: str = "+08:00") -> tuple[DataFrame,
 def valid_ticks(raw: DataFrame, utc_offset: str = "+08:00") -> DataFrame:
     """Valid ticks only: ``seq, symbol, price, ts, volume``."""
     return parse_ticks(raw, utc_offset)[0].drop("media_status")
+
+
+def timed_ticks(raw: DataFrame, utc_offset: str = "+08:00") -> DataFrame:
+    """All rows as in :func:`valid_ticks`, with a null ``ts`` where they are not valid.
+
+    For live feeds: Spark parses a time again to filter by it, but not once a micro-batch
+    has the rows. So drop those without ``ts`` there.
+    """
+    valid = F.col("price").isNotNull() & F.col("volume").isNotNull()
+    return checked_ticks(raw, utc_offset).select("seq", "symbol", "price", F.when(valid, F.col("_ts")).alias("ts"), "volume")

@@ -16,16 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.time import duration_micros
 from eventide.operators import joins
 from eventide.operators.asof import enrich_latest
+from eventide.operators.partitioning import gathered
 from eventide.sources.keyed_lines import KEYED_LINES_SCHEMA, parse_keyed_lines
 from eventide.sources.sentiments import SENTIMENTS_SCHEMA, typed_sentiments
-from eventide.sources.ticks import TICKS_SCHEMA, valid_ticks
+from eventide.sources.ticks import TICKS_SCHEMA, timed_ticks
 from eventide.streaming.common import read_batches, read_stream, run, write_batch
 
 ROWS_SCHEMA = "channel STRING, seq LONG, key STRING, ts TIMESTAMP, value INT"
 WINDOW_PAIRS = "key STRING, window_start TIMESTAMP, left_seq LONG, right_seq LONG, left_value INT, right_value INT"
 CLOCK_SCHEMA = "channel STRING, last_us LONG"
 TICK_ROWS = "seq LONG, symbol STRING, price DOUBLE, ts TIMESTAMP, volume INT"
-STATUS_ROWS = "seq LONG, symbol STRING, ts TIMESTAMP, status STRING"
 
 
 def _valid_rows(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
@@ -144,17 +144,16 @@ def enrich_sentiment_stream(
     ticks, and again those at or after a symbol's earliest new status.
     :func:`read_enriched` gives each tick as last written.
     """
-    ticks = valid_ticks(read_stream(spark, ticks_source, TICKS_SCHEMA, max_files=max_files))
+    ticks = timed_ticks(read_stream(spark, ticks_source, TICKS_SCHEMA, max_files=max_files))
     statuses = typed_sentiments(read_stream(spark, statuses_source, SENTIMENTS_SCHEMA, max_files=max_files))
     both = ticks.withColumn("status", F.lit(None).cast("string")).unionByName(statuses, allowMissingColumns=True)
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        is_tick = F.col("status").isNull()
-        write_batch(batch.where(is_tick).select("seq", "symbol", "price", "ts", "volume"), f"{table_dir}/ticks", batch_id)
-        write_batch(batch.where(~is_tick).select("seq", "symbol", "ts", "status"), f"{table_dir}/statuses", batch_id)
-        known = read_batches(s, f"{table_dir}/statuses", STATUS_ROWS)
-        landed = read_batches(s, f"{table_dir}/ticks", TICK_ROWS)
+        # One pass over the feeds. A file holds rows of one of them, so reading one skips the other's.
+        write_batch(batch.where("ts IS NOT NULL OR status IS NOT NULL"), f"{table_dir}/landed", batch_id)
+        rows = read_batches(s, f"{table_dir}/landed", f"{TICK_ROWS}, status STRING")
+        known, landed = rows.where("status IS NOT NULL").drop("price", "volume"), rows.where("status IS NULL").drop("status")
         since = known.where(F.col("batch_id") == batch_id).groupBy("symbol").agg(F.min("ts").alias("_since"))
         touched = landed.where(F.col("batch_id") == batch_id)
         earliest = since.agg(F.min(F.unix_micros("_since"))).first()[0]
@@ -170,4 +169,5 @@ def read_enriched(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each enriched tick once, with the status that was written last."""
     rows = read_batches(spark, f"{table_dir}/enriched", TICK_ROWS + ", media_status STRING")
     same = [F.first(c).alias(c) for c in ("symbol", "price", "ts", "volume")]
-    return rows.groupBy("seq").agg(*same, F.max_by("media_status", "batch_id").alias("media_status"))
+    # Texts in an aggregate are sorted; rows that are dealt out first are sorted only once.
+    return gathered(rows, "seq").groupBy("seq").agg(*same, F.max_by("media_status", "batch_id").alias("media_status"))

@@ -11,7 +11,7 @@ from eventide.operators import partitioning
 from eventide.sources.behaviors import BEHAVIORS_SCHEMA
 from eventide.sources.keyed_lines import KEYED_LINES_SCHEMA
 from eventide.sources.orders import SHOP_ORDERS_SCHEMA
-from eventide.sources.ticks import TICKS_SCHEMA
+from eventide.sources.ticks import TICKS_SCHEMA, timed_ticks, valid_ticks
 from eventide.streaming import changes, ingest, joins, sales, stateful, timers, windows
 
 
@@ -141,6 +141,15 @@ def test_late_status_corrects_enriched_ticks(spark, run_dir):
     assert enriched() == [(1, "POSITIVE"), (2, "POSITIVE")]
 
 
+def test_live_ticks_are_parsed_once(spark):
+    good = (1, "A", "20200108", "093001", 1.0, 1)
+    bad = [(2, "A", "20200230", "093001", 1.0, 1), (3, "A", "20200108", None, 1.0, 1), (4, "A", *good[2:4], None, 1), (5, "A", *good[2:5], None)]
+    raw = spark.createDataFrame([good, *bad], TICKS_SCHEMA)
+    timed = timed_ticks(raw)
+    assert timed._jdf.queryExecution().executedPlan().toString().count("gettimestamp") == 1
+    assert timed.count() == 5 and timed.where("ts IS NOT NULL").collect() == valid_ticks(raw).collect() != []
+
+
 def test_alerts_wait_for_the_clock_across_restarts(spark, run_dir):
     src = f"{run_dir}/in"
 
