@@ -16,7 +16,7 @@ from eventide.functions.time import duration_micros
 from eventide.operators.alerts import clocked_alerts, with_clock
 from eventide.operators.lateness import arrival_counts, count_emissions, with_max_time
 from eventide.sources.keyed_lines import KEYED_LINES_SCHEMA, parse_keyed_lines
-from eventide.sources.ticks import TICKS_SCHEMA, valid_ticks
+from eventide.sources.ticks import TICKS_SCHEMA, timed_ticks
 from eventide.streaming.common import read_batches, read_stream, run, write_batch
 from eventide.streaming.running import carried
 
@@ -46,7 +46,7 @@ def rising_alerts_stream(
     us = duration_micros(interval)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.where("ts IS NOT NULL").persist()
         if not batch.isEmpty():
             before = carried(batch.sparkSession, f"{table_dir}/state", SYMBOL_STATE, batch_id)
             was, now = _clocks(before, batch)
@@ -64,7 +64,7 @@ def rising_alerts_stream(
             timers.unpersist()
         batch.unpersist()
 
-    ticks = valid_ticks(read_stream(spark, source, TICKS_SCHEMA, max_files=max_files))
+    ticks = timed_ticks(read_stream(spark, source, TICKS_SCHEMA, max_files=max_files))
     return run(ticks.writeStream.foreachBatch(alert), checkpoint_dir, trigger)
 
 
